@@ -137,4 +137,4 @@ def read_history(spark: SparkSession, root: str, schema: T.StructType = ROLLUP_S
     The partition columns take their types from ``schema``, not from the
     directory names.
     """
-    return spark.read.schema(schema).parquet(root)
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
