@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tripflow.sources.conform import conform_text_yellow
 from tripflow.sources.lake import dataset_root, partition_dir, write_file_months
 
+# How monthly CSV files are read: a header line, quoted fields that may hold
+# separators and line breaks, white space kept as written.  An unquoted empty
+# field is NULL and a quoted empty field is empty text; the NUL character
+# stands in as the reader's NULL marker so the two stay apart.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -23,6 +27,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def read_source_file(spark: SparkSession, path: str, file_format: str) -> DataFrame:
@@ -30,7 +35,7 @@ def read_source_file(spark: SparkSession, path: str, file_format: str) -> DataFr
     if file_format == "parquet":
         return spark.read.parquet(path)
     if file_format == "csv":
-        return spark.read.options(**CSV_OPTIONS).csv(path)
+        return spark.read.options(**CSV_READ_OPTIONS).csv(path)
     raise ValueError(f"unsupported file format {file_format!r}")
 
 
