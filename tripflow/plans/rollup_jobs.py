@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from tripflow.functions.calendar import month_index
 from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
-from tripflow.sources.conform import conform_text_yellow
+from tripflow.functions.timeparse import parse_wallclock
+from tripflow.sources.conform import yellow_history
 from tripflow.sources.datasets import ROLLUP_SCHEMA, YELLOW, YELLOW_DECLARED
 from tripflow.sources.ingest import ingest_filed_rows
 from tripflow.sources.lake import (
@@ -161,8 +162,6 @@ def scan_month(spark: SparkSession, tables_dir: str, periods: Sequence[tuple[int
 
 def conform_yellow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both yellow eras as one table of declared columns and types."""
-    from tripflow.sources.conform import yellow_history
-
     return yellow_history(table(spark, tables_dir, "yellow_trips"), table(spark, tables_dir, "yellow_text_trips"))
 
 
@@ -243,3 +242,16 @@ SELECT {_DECLARED} FROM ({CONFORM_TEXT_YELLOW_SQL}) x
 """
 
 BACKFILL_ROLLUP_SQL = f"WITH trips AS ({CONFORM_YELLOW_HISTORY_SQL}) {_ROLLUP_OVER_TRIPS}"
+
+
+def parse_pickup_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text-era pickup times as stored next to their strict wall-clock parse."""
+    pickup = F.col("tpep_pickup_datetime")
+    return table(spark, tables_dir, "yellow_text_trips").select(
+        pickup.alias("raw"), parse_wallclock(pickup).alias("pickup")
+    )
+
+
+PARSE_PICKUP_TIME_SQL = (
+    f"SELECT tpep_pickup_datetime AS raw, {_text('time', 'tpep_pickup_datetime')} AS pickup FROM yellow_text_trips"
+)
