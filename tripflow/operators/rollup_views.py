@@ -144,7 +144,10 @@ def zone_month_over_month(rollup: DataFrame) -> DataFrame:
     """Trips per zone and month next to the same zone's trips a calendar month earlier.
 
     ``prev_trips`` is 0 when the zone had no trips in a month that other
-    zones had, and NULL when no zone had that month.
+    zones had, and NULL when no zone had that month.  The previous month is
+    found with ``lag`` over each zone's months (a window bounded by the
+    months of history); which months exist at all is a small per-month
+    aggregate of the same zone totals, broadcast to the join.
     """
     monthly = (
         rollup.filter(F.col("PULocationID").isNotNull())
@@ -152,10 +155,15 @@ def zone_month_over_month(rollup: DataFrame) -> DataFrame:
         .agg(F.sum("qty").alias("trips"))
         .withColumn("idx", month_index(F.col("year"), F.col("month")))
     )
-    prev = monthly.select("PULocationID", (F.col("idx") + 1).alias("idx"), F.col("trips").alias("prev"))
-    months = monthly.select((F.col("idx") + 1).alias("idx")).distinct().withColumn("seen", F.lit(True))
-    joined = monthly.join(prev, ["PULocationID", "idx"], "left").join(F.broadcast(months), "idx", "left")
-    prev_trips = F.when(F.col("prev").isNotNull(), F.col("prev")).when(F.col("seen"), F.lit(0).cast("long"))
+    by_zone = Window.partitionBy("PULocationID").orderBy("idx")
+    lagged = monthly.withColumns(
+        {"_prev_idx": F.lag("idx").over(by_zone), "_prev_trips": F.lag("trips").over(by_zone)}
+    )
+    months = monthly.groupBy((F.col("idx") + 1).alias("idx")).agg(F.lit(True).alias("seen"))
+    joined = lagged.join(F.broadcast(months), "idx", "left")
+    prev_trips = F.when(F.col("_prev_idx") == F.col("idx") - 1, F.col("_prev_trips")).when(
+        F.col("seen"), F.lit(0).cast("long")
+    )
     return joined.select(
         "PULocationID", "year", "month", "trips",
         prev_trips.alias("prev_trips"),

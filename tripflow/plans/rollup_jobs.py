@@ -21,7 +21,7 @@ from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
 from tripflow.functions.timeparse import parse_wallclock
 from tripflow.sources.conform import yellow_history
-from tripflow.sources.datasets import ROLLUP_SCHEMA, YELLOW, YELLOW_DECLARED
+from tripflow.sources.datasets import YELLOW, YELLOW_DECLARED
 from tripflow.sources.ingest import ingest_filed_rows
 from tripflow.sources.lake import (
     check_periods,
