@@ -74,3 +74,21 @@ def test_sample_draws_each_copy_on_its_own(spark):
     assert quality.sample_rows(rows, 0.1, 5, block=512).count() == kept
     assert quality.sample_rows(rows, 1.0, 5, block=512).count() == 5000
     assert quality.sample_rows(rows, 0.0, 5, block=512).count() == 0
+
+
+def test_stored_sample_ignores_scan_splits(spark, sf01):
+    path = f"{sf01}/yellow_trips.parquet"
+    a = quality.sample_stored_rows(spark, path, 0.01, 11)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        b = quality.sample_stored_rows(spark, path, 0.01, 11)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    trips = spark.read.parquet(path)
+    assert a.exceptAll(trips).count() == 0
+    assert a.exceptAll(quality.sample_stored_rows(spark, path, 0.01, 12)).count() > 0
+    per_month = a.groupBy("src_year", "src_month").count().toPandas().set_index(["src_year", "src_month"])["count"]
+    sizes = trips.groupBy("src_year", "src_month").count().toPandas().set_index(["src_year", "src_month"])["count"]
+    for key, n in sizes.items():
+        assert 0.006 * n <= per_month.get(key, 0) <= 0.014 * n

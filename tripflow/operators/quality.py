@@ -105,6 +105,23 @@ def _kept_copies(h: Column, lo: Column, hi: Column, fraction: float) -> Column:
     )
 
 
+def sample_stored_rows(spark: SparkSession, path: str, fraction: float, seed: int) -> DataFrame:
+    """Keep each stored row of the Parquet table at ``path`` with probability
+    ``fraction``, drawn from a hash of (seed, file name, row index in file).
+
+    Every physical row -- every copy of a repeated row -- has its own
+    position, so draws are independent; the position does not depend on how
+    Spark splits the files into tasks, so the sample is the same however the
+    scan is partitioned.  The filter runs inside the scan's stage: no shuffle.
+    """
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError("fraction must lie in [0, 1]")
+    stored = spark.read.parquet(path)
+    position = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"))
+    draw = _uniform(position, F.col("_metadata.row_index"))
+    return stored.filter(draw < F.lit(fraction)).select(*stored.columns)
+
+
 def sample_rows(trips: DataFrame, fraction: float, seed: int, block: int = 1024) -> DataFrame:
     """Keep each row -- each copy of a repeated row separately -- with
     probability ``fraction``; the same seed gives the same sample however the
