@@ -21,7 +21,7 @@ from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
 from tripflow.functions.timeparse import parse_wallclock
 from tripflow.sources.conform import yellow_history
-from tripflow.sources.datasets import YELLOW, YELLOW_DECLARED
+from tripflow.sources.datasets import GREEN, YELLOW, DatasetSpec
 from tripflow.sources.ingest import ingest_filed_rows
 from tripflow.sources.lake import (
     check_periods,
@@ -46,14 +46,14 @@ STRAY_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _stray_metrics(trips: DataFrame, periods: Sequence[tuple[int, int]]) -> list:
+def _stray_metrics(trips: DataFrame, periods: Sequence[tuple[int, int]], spec: DatasetSpec = YELLOW) -> list:
     """Aggregate expressions counting rows and strays of each requested month.
 
     They ride along the rollup's own scan through ``observe``, so the report
     costs no second pass over the raw rows.  Their number grows with the
     number of requested months only.
     """
-    pickup = rollup.pickup_time(trips, YELLOW)
+    pickup = rollup.pickup_time(trips, spec)
     filed = month_index(F.col("src_year"), F.col("src_month"))
     picked = month_index(F.year(pickup), F.month(pickup))
     exprs = []
@@ -70,11 +70,16 @@ def _stray_metrics(trips: DataFrame, periods: Sequence[tuple[int, int]]) -> list
 
 
 def run_monthly_rollup(
-    spark: SparkSession, lake_root: str, out_root: str, periods: Iterable[Sequence[int]]
+    spark: SparkSession,
+    lake_root: str,
+    out_root: str,
+    periods: Iterable[Sequence[int]],
+    spec: DatasetSpec = YELLOW,
 ) -> DataFrame:
-    """Publish the hourly route rollup of the given yellow file months.
+    """Publish the hourly route rollup of the given file months of a dataset
+    (yellow unless ``spec`` names another).
 
-    ``lake_root`` holds ``yellow/year=Y/month=M`` partitions; ``out_root`` is
+    ``lake_root`` holds ``<dataset>/year=Y/month=M`` partitions; ``out_root`` is
     the published rollup table.  All three arguments are required and are
     checked before anything is read.  Only the requested months are read,
     only their partitions are replaced, and strays are never published.
@@ -84,10 +89,10 @@ def run_monthly_rollup(
     if not lake_root or not out_root:
         raise ValueError("lake_root and out_root are required")
     months = check_periods(periods)
-    trips = read_months(spark, dataset_root(lake_root, "yellow"), months, schema=YELLOW_DECLARED)
+    trips = read_months(spark, dataset_root(lake_root, spec.name), months, schema=spec.declared)
     observation = Observation("strays")
-    observed = trips.observe(observation, *_stray_metrics(trips, months))
-    replace_partitions(rollup.published_rollup(observed, YELLOW), out_root)
+    observed = trips.observe(observation, *_stray_metrics(trips, months, spec))
+    replace_partitions(rollup.published_rollup(observed, spec), out_root)
     metrics = observation.get
     rows = []
     for y, m in months:
@@ -141,6 +146,16 @@ def monthly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, out)
 
 
+def green_monthly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the hourly route rollup of every green file month, strays left
+    out as for yellow, and read the table back."""
+    lake = fresh_dir(spark, "lake")
+    ingest_filed_rows(table(spark, tables_dir, "green_trips"), lake, "green")
+    out = fresh_dir(spark, "rollup")
+    run_monthly_rollup(spark, lake, out, list_months(spark, dataset_root(lake, "green")), GREEN)
+    return read_history(spark, out)
+
+
 def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every partition of the published rollup, read with its declared schema."""
     return monthly_rollup_job(spark, tables_dir)
@@ -255,3 +270,19 @@ def parse_pickup_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARSE_PICKUP_TIME_SQL = (
     f"SELECT tpep_pickup_datetime AS raw, {_text('time', 'tpep_pickup_datetime')} AS pickup FROM yellow_text_trips"
 )
+
+GREEN_MONTHLY_ROLLUP_JOB_SQL = """
+SELECT CAST(year(p) AS INT) AS year, CAST(month(p) AS INT) AS month,
+       CAST(day(p) AS INT) AS day, CAST(hour(p) AS INT) AS hour,
+       CAST(dayofweek(p) + 1 AS INT) AS dow,
+       PULocationID, DOLocationID,
+       count(lpep_dropoff_datetime) AS qty,
+       avg(passenger_count) AS avg_passenger_count,
+       avg(trip_distance) AS avg_trip_distance,
+       avg(tip_amount / nullif(fare_amount, 0)) AS avg_tip_perc
+FROM (SELECT *, lpep_pickup_datetime AS p FROM green_trips
+      WHERE lpep_pickup_datetime IS NOT NULL
+        AND year(lpep_pickup_datetime) = src_year
+        AND month(lpep_pickup_datetime) = src_month) t
+GROUP BY ALL
+"""
