@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.calendar import lagged_month
 from tripflow.sources.datasets import DATASETS, DatasetSpec
@@ -157,3 +158,16 @@ def changed_since_ingest(source_files: DataFrame, job_runs: DataFrame) -> DataFr
         .filter(F.col("published_at") > F.col("ingested_at"))
         .select("dataset", "year", "month", "file_id", "published_at", "ingested_at")
     )
+
+
+# Columns of a pending listing: the file to fetch for each missing month.
+PENDING_LISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("dataset", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_format", T.StringType()),
+        T.StructField("url", T.StringType()),
+    ]
+)

@@ -8,9 +8,12 @@ failed or changed, all computed in one pass each.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tripflow.operators import coverage
-from tripflow.sources.datasets import TRIP_TABLES
+from tripflow.sources.datasets import DATASETS, TRIP_TABLES
+from tripflow.sources.ingest import ingest_listed_files
+from tripflow.sources.lake import dataset_root, list_months
 from tripflow.sources.tables import table
 
 DEFAULT_RUN_DATE = "2024-05-01"
@@ -105,6 +108,41 @@ WHERE NOT EXISTS (SELECT 1 FROM lake l WHERE l.dataset = c.dataset AND l.year =
 """
 
 
+LAKE_MONTHS_SCHEMA = T.StructType(
+    [
+        T.StructField("dataset", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+    ]
+)
+
+
+def lake_months(spark: SparkSession, lake_root: str, datasets=tuple(DATASETS)) -> DataFrame:
+    """(dataset, year, month) of every partition in the lake, from the listing only."""
+    rows = [(d, y, m) for d in datasets for y, m in list_months(spark, dataset_root(lake_root, d))]
+    return spark.createDataFrame(rows, LAKE_MONTHS_SCHEMA)
+
+
+def backfill_ingest_job(
+    spark: SparkSession, source_files: DataFrame, lake_root: str, run_date: str = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Ingest every listed month the lake lacks, from each dataset's first data
+    month to the lagged run month, one job per dataset.
+
+    Pending months are found from the lake's own partitions, so a rerun after
+    a stop ingests only the months still missing.  The pending listing is
+    bounded by datasets x months and is brought to the driver to schedule the
+    reads; the rows themselves never are.  Returns the listing that was
+    ingested.
+    """
+    spine = coverage.month_spine(spark, run_date)
+    pending = coverage.pending_source_months(spine, source_files, lake_months(spark, lake_root)).collect()
+    for name in DATASETS:
+        entries = [r.asDict() for r in pending if r.dataset == name]
+        ingest_listed_files(spark, entries, lake_root, name)
+    return spark.createDataFrame(pending, coverage.PENDING_LISTING_SCHEMA)
+
+
 def pending_rollup_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow lake months with no successful rollup run, and their row counts."""
     lake = coverage.lake_month_counts({"yellow": _lake_tables(spark, tables_dir)["yellow"]})
