@@ -3,6 +3,7 @@
 import io
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
@@ -53,8 +54,15 @@ def expected_frame():
     return e
 
 
-def test_rollup_of_edge_rows(spark):
-    got = rollup.hourly_routes(edge_trips(spark), YELLOW).toPandas()
+@pytest.mark.parametrize("ansi,zone", [("true", "UTC"), ("false", "UTC"), ("true", "America/New_York"), ("false", "America/New_York")])
+def test_rollup_of_edge_rows(spark, ansi, zone):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = rollup.hourly_routes(edge_trips(spark), YELLOW).toPandas()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(got, expected_frame(), rtol=1e-9, atol=1e-9)
 
 

@@ -76,6 +76,42 @@ def _latest(order: Column) -> Column:
     return F.max_by(F.struct("file_id", "file_format", "url", "published_at", "size_bytes"), order)
 
 
+# Name of the file a source publishes for one dataset month, month zero-padded,
+# for example yellow_tripdata_2024-01.parquet.
+PUBLISHED_FILE_PATTERN = r"([a-z]+)_tripdata_([0-9]{4})-([0-9]{2})\.(parquet|csv)$"
+
+
+def published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly files present in a source folder: dataset, year, month, format, path.
+
+    Only the listing is read: the ``binaryFile`` scan is pruned to its
+    ``path`` column, so no file content is loaded.
+    """
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path")
+    )
+    name = F.regexp_extract("path", PUBLISHED_FILE_PATTERN, 0)
+    return listed.filter(name != "").select(
+        F.regexp_extract("path", PUBLISHED_FILE_PATTERN, 1).alias("dataset"),
+        F.regexp_extract("path", PUBLISHED_FILE_PATTERN, 2).cast("int").alias("year"),
+        F.regexp_extract("path", PUBLISHED_FILE_PATTERN, 3).cast("int").alias("month"),
+        F.regexp_extract("path", PUBLISHED_FILE_PATTERN, 4).alias("file_format"),
+        F.col("path"),
+    )
+
+
+def file_availability(spine: DataFrame, files: DataFrame) -> DataFrame:
+    """Every expected month with the number of matching files at the source."""
+    counts = files.groupBy("dataset", "year", "month").agg(F.count(F.lit(1)).alias("files"))
+    n = F.coalesce(F.col("files"), F.lit(0).cast("long"))
+    return spine.join(counts, ["dataset", "year", "month"], "left").select(
+        "dataset", "year", "month", n.alias("files"), (n > 0).alias("available")
+    )
+
+
 def current_listings(source_files: DataFrame) -> DataFrame:
     """Per dataset and data month: the number of listings and the current one
     (latest ``published_at``, ties to the larger ``file_id``)."""
