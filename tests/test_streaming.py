@@ -53,3 +53,21 @@ def test_stream_dedupe_passes_each_row_once(spark, sf001):
     trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
     assert got.count() == trips.distinct().count()
     assert got.exceptAll(trips.distinct().select(*got.columns)).count() == 0
+
+
+def test_compacted_changelog_reads_the_same(spark, sf001):
+    from tripflow.streaming import changelog
+
+    out = fresh_dir(spark, "rollup-log")
+    landing, checkpoint = fresh_dir(spark, "landing"), fresh_dir(spark, "checkpoint")
+    _land(spark, sf001, landing, [(2023, 10), (2023, 11)])
+    jobs.start_hourly_routes(spark, landing, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+    before = jobs.read_hourly_routes(spark, out).toPandas()
+    through = changelog.compact(spark, out, jobs.ROLLUP_KEYS)
+    assert through is not None
+    assert_same_rows(jobs.read_hourly_routes(spark, out).toPandas(), before)
+    _land(spark, sf001, landing, [(2023, 12)])
+    jobs.start_hourly_routes(spark, landing, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+    trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet").filter(
+        (F.col("src_year") == 2023) & F.col("src_month").isin(10, 11, 12))
+    assert_same_rows(jobs.read_hourly_routes(spark, out).toPandas(), rollup.published_rollup(trips, YELLOW).toPandas())

@@ -54,6 +54,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty if it is absent)."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
 def list_months(spark: SparkSession, root: str) -> list[Period]:
     """The (year, month) partitions present under a table root, from the listing only.
 

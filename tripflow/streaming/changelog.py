@@ -2,19 +2,35 @@
 
 A stateful aggregation in ``update`` mode emits, per micro-batch, the full
 current value of every group that changed.  Each batch is written to its own
-``batch_id=<n>`` partition with overwrite, so a replayed batch after a
+``log/batch_id=<n>`` partition with overwrite, so a replayed batch after a
 failure rewrites the same files instead of adding to them.  The current
 table is, per group key, the row of the latest batch -- one aggregate that
-Spark combines map-side.  ``compact`` folds the log into a snapshot.
+Spark combines map-side.
+
+``compact`` folds the log up to its latest batch into a snapshot
+``snapshots/through=<n>``; readers then take the newest snapshot plus only
+the log partitions after it (pruned by partition), so reads do not grow with
+the length of the stream's history.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.sources.lake import list_names, path_exists
+
+
+def _log(root: str) -> str:
+    return f"{root.rstrip('/')}/log"
+
+
+def _snapshots(root: str) -> str:
+    return f"{root.rstrip('/')}/snapshots"
+
 
 class ChangelogSink:
     """``foreachBatch`` target that logs changed groups by batch id."""
@@ -23,20 +39,47 @@ class ChangelogSink:
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .parquet(f"{self.root}/batch_id={int(batch_id)}")
-        )
+        batch.write.mode("overwrite").parquet(f"{_log(self.root)}/batch_id={int(batch_id)}")
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """The newest complete snapshot (one whose write committed), if any."""
+    folder = _snapshots(root)
+    done = []
+    for name in list_names(spark, folder):
+        m = re.fullmatch(r"through=(\d+)", name)
+        if m and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            done.append(int(m.group(1)))
+    return max(done) if done else None
 
 
 def current(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The latest value of every group in a changelog written by :class:`ChangelogSink`."""
-    log = spark.read.parquet(root.rstrip("/"))
+    log = spark.read.parquet(_log(root))
+    through = _latest_snapshot(spark, root)
+    if through is not None:
+        snap = spark.read.parquet(f"{_snapshots(root)}/through={through}").withColumn(
+            "batch_id", F.lit(through).cast(log.schema["batch_id"].dataType)
+        )
+        log = snap.unionByName(log.filter(F.col("batch_id") > through))
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, root: str, keys: Sequence[str], snapshot_root: str) -> None:
-    """Write the current table of a changelog as a plain snapshot table."""
-    current(spark, root, keys).write.mode("overwrite").parquet(snapshot_root)
+def compact(spark: SparkSession, root: str, keys: Sequence[str]) -> int | None:
+    """Fold the changelog up to its latest batch into a new snapshot.
+
+    Returns the batch id the snapshot runs through, or None for an empty log.
+    Log partitions stay in place; readers skip those the snapshot covers.
+    """
+    log = spark.read.parquet(_log(root))
+    last = log.agg(F.max("batch_id").alias("b")).first().b
+    if last is None:
+        return None
+    through = _latest_snapshot(spark, root)
+    if through is not None and through >= last:
+        return through
+    state = current(spark, root, keys)
+    state.write.mode("overwrite").parquet(f"{_snapshots(root)}/through={int(last)}")
+    return int(last)
