@@ -4,11 +4,16 @@ Each ``start_*`` function starts a query and returns it.  ``trigger`` is
 passed to ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``
 to process what has arrived and stop, or ``{"processingTime": "1 minute"}``).
 Progress and state live in ``checkpoint``; restarting with the same
-checkpoint resumes where the last run stopped.
+checkpoint resumes where the last run stopped.  ``partitions`` sets the
+number of state partitions of a stateful query on its first start (later
+starts keep the number recorded in the checkpoint).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,8 +27,29 @@ from tripflow.streaming.sources import event_time, trip_stream, wallclock
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a stateful query with ``n`` state partitions.
+
+    A streaming query copies the session's settings when it starts and keeps
+    its partition count in the checkpoint for good, so the setting only
+    needs to hold while ``start`` runs; it is restored right after.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_landing_ingest(
-    spark: SparkSession, landing: str, lake_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession, landing: str, lake_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None,
+    partitions: int | None = None
 ) -> StreamingQuery:
     """Append arriving yellow files to the lake, partitioned by file month.
 
@@ -48,18 +74,20 @@ def read_landed(spark: SparkSession, lake_root: str) -> DataFrame:
     return df.withColumnRenamed("year", "src_year").withColumnRenamed("month", "src_month")
 
 
-def _start_changelog(agg: DataFrame, out_root: str, checkpoint: str, trigger) -> StreamingQuery:
-    return (
+def _start_changelog(agg: DataFrame, out_root: str, checkpoint: str, trigger, partitions=None) -> StreamingQuery:
+    writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(ChangelogSink(out_root))
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
     )
+    with state_partitions(agg.sparkSession, partitions):
+        return writer.start()
 
 
 def start_hourly_routes(
-    spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None,
+    partitions: int | None = None
 ) -> StreamingQuery:
     """Keep the published hourly route rollup current as files arrive.
 
@@ -69,7 +97,7 @@ def start_hourly_routes(
     use the RocksDB state store provider.
     """
     rows = trip_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    return _start_changelog(rollup.published_rollup(rows, YELLOW), out_root, checkpoint, trigger)
+    return _start_changelog(rollup.published_rollup(rows, YELLOW), out_root, checkpoint, trigger, partitions)
 
 
 def read_hourly_routes(spark: SparkSession, out_root: str) -> DataFrame:
@@ -80,7 +108,8 @@ def read_hourly_routes(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_dedupe(
-    spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None,
+    partitions: int | None = None
 ) -> StreamingQuery:
     """Pass each distinct trip row on once, however often it arrives.
 
@@ -88,17 +117,19 @@ def start_dedupe(
     checkpoint; the file sink appends only first sightings.
     """
     rows = trip_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    return (
+    writer = (
         rows.dropDuplicates()
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start(out_root)
     )
+    with state_partitions(spark, partitions):
+        return writer.start(out_root)
 
 
 def start_zone_windows(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None,
+    partitions: int | None = None,
     width: str = "15 minutes",
 ) -> StreamingQuery:
     """Pickups per zone in aligned windows of pickup time, without dropping
@@ -112,7 +143,7 @@ def start_zone_windows(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "PULocationID", "trips"
         )
     )
-    return _start_changelog(counts, out_root, checkpoint, trigger)
+    return _start_changelog(counts, out_root, checkpoint, trigger, partitions)
 
 
 def read_zone_windows(spark: SparkSession, out_root: str) -> DataFrame:
@@ -123,6 +154,7 @@ def read_zone_windows(spark: SparkSession, out_root: str) -> DataFrame:
 
 def start_watermarked_windows(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None,
+    partitions: int | None = None,
     width: str = "1 hour", delay: str = "1 hour",
 ) -> StreamingQuery:
     """Hourly pickups per zone with an event-time watermark: a window is
@@ -142,17 +174,19 @@ def start_watermarked_windows(
             "trips",
         )
     )
-    return (
+    writer = (
         counts.writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start(out_root)
     )
+    with state_partitions(spark, partitions):
+        return writer.start(out_root)
 
 
 def start_stray_counts(
-    spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None,
+    partitions: int | None = None
 ) -> StreamingQuery:
     """Running rows, NULL pickups and strays per file month."""
     rows = trip_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
@@ -165,7 +199,7 @@ def start_stray_counts(
         F.count(F.when(pickup.isNull(), 1)).alias("null_pickup"),
         F.count(F.when(stray, 1)).alias("strays"),
     )
-    return _start_changelog(counts, out_root, checkpoint, trigger)
+    return _start_changelog(counts, out_root, checkpoint, trigger, partitions)
 
 
 def read_stray_counts(spark: SparkSession, out_root: str) -> DataFrame:
