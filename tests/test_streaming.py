@@ -15,9 +15,9 @@ def _land(spark, sf, landing, months):
         trips.filter((F.col("src_year") == y) & (F.col("src_month") == m)).coalesce(1).write.mode("append").parquet(landing)
 
 
-def _run(spark, start, sf, out, rounds):
+def _run(spark, start, sf, out, arrivals):
     landing, checkpoint = fresh_dir(spark, "landing"), fresh_dir(spark, "checkpoint")
-    for months in rounds:
+    for months in arrivals:
         _land(spark, sf, landing, months)
         q = start(spark, landing, out, checkpoint, max_files_per_trigger=1)
         q.awaitTermination()
@@ -27,12 +27,12 @@ def _run(spark, start, sf, out, rounds):
         q.awaitTermination()
 
 
-ROUNDS = [[(2023, 10), (2023, 11)], [(2023, 12)], [(2024, 1), (2024, 2), (2024, 3)]]
+ARRIVALS = [[(2023, 10), (2023, 11)], [(2023, 12)], [(2024, 1), (2024, 2), (2024, 3)]]
 
 
 def test_landing_ingest_is_exactly_once(spark, sf001):
     lake = fresh_dir(spark, "lake")
-    _run(spark, jobs.start_landing_ingest, sf001, lake, ROUNDS)
+    _run(spark, jobs.start_landing_ingest, sf001, lake, ARRIVALS)
     got = jobs.read_landed(spark, lake)
     trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
     assert got.count() == trips.count()
@@ -41,14 +41,14 @@ def test_landing_ingest_is_exactly_once(spark, sf001):
 
 def test_live_rollup_equals_batch_rollup(spark, sf001):
     out = fresh_dir(spark, "rollup-log")
-    _run(spark, jobs.start_hourly_routes, sf001, out, ROUNDS)
+    _run(spark, jobs.start_hourly_routes, sf001, out, ARRIVALS)
     batch = rollup.published_rollup(spark.read.parquet(f"{sf001}/yellow_trips.parquet"), YELLOW)
     assert_same_rows(jobs.read_hourly_routes(spark, out).toPandas(), batch.toPandas())
 
 
 def test_stream_dedupe_passes_each_row_once(spark, sf001):
     out = fresh_dir(spark, "distinct")
-    _run(spark, jobs.start_dedupe, sf001, out, ROUNDS + [[(2024, 3)]])
+    _run(spark, jobs.start_dedupe, sf001, out, ARRIVALS + [[(2024, 3)]])
     got = spark.read.parquet(out)
     trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
     assert got.count() == trips.distinct().count()

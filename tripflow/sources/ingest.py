@@ -64,7 +64,7 @@ def ingest_month(
         raise FileNotFoundError(f"no {dataset} file rows at the source for {year}-{month:02d}")
     root = dataset_root(lake_root, dataset)
     write_file_months(
-        data.withColumn("src_year", F.lit(year)).withColumn("src_month", F.lit(month)), root
+        data.withColumn("src_year", F.lit(year)).withColumn("src_month", F.lit(month)), root, rebalance=False
     )
     return partition_dir(root, year, month)
 
@@ -80,7 +80,9 @@ def ingest_filed_rows(rows: DataFrame, lake_root: str, dataset: str, file_format
     """Store rows that already carry their file month, all months in one write.
 
     Each distinct ``src_year``/``src_month`` becomes one partition of the
-    dataset; only those partitions are replaced.
+    dataset; only those partitions are replaced.  The rows are rebalanced by
+    month first, because a table's splits may mix months and would otherwise
+    leave many small files in every month.
     """
     if file_format == "csv" and dataset == "yellow":
         rows = conform_text_yellow(rows)
@@ -95,7 +97,8 @@ def ingest_listed_files(
     ``listing`` holds dicts with ``year``, ``month``, ``url`` and
     ``file_format``.  Every file is read and converted on its own, so a type
     that drifts between months is settled before the union; the union is then
-    written once, replacing only those months.  Returns the months written.
+    written once, replacing only those months.  Each file holds one month,
+    so the write needs no shuffle.  Returns the months written.
     """
     parts = []
     months = []
@@ -109,5 +112,5 @@ def ingest_listed_files(
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p, allowMissingColumns=True)
-    write_file_months(combined, dataset_root(lake_root, dataset))
+    write_file_months(combined, dataset_root(lake_root, dataset), rebalance=False)
     return sorted(months)

@@ -83,27 +83,34 @@ def list_months(spark: SparkSession, root: str) -> list[Period]:
     return sorted(months)
 
 
-def replace_partitions(df: DataFrame, root: str, partition_cols: Sequence[str] = ("year", "month")) -> None:
+def replace_partitions(
+    df: DataFrame, root: str, partition_cols: Sequence[str] = ("year", "month"), rebalance: bool = True
+) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_cols``, replacing only
     the partitions present in ``df`` and leaving all others as they are.
 
-    A write with no rows changes nothing.  Rows are rebalanced on the
-    partition columns first so each partition gets a few files of the
-    advisory size rather than one file per task.
+    A write with no rows changes nothing.  With ``rebalance`` the rows are
+    first rebalanced on the partition columns, so each partition gets files
+    of the advisory size (a large partition is split over several tasks)
+    rather than one small file per task and partition.  Input whose tasks
+    already hold a single partition each -- one monthly file -- needs no
+    such shuffle and is written as read.
     """
+    out = df.hint("rebalance", *partition_cols) if rebalance else df
     (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(root)
     )
 
 
-def write_file_months(df: DataFrame, root: str) -> None:
+def write_file_months(df: DataFrame, root: str, rebalance: bool = True) -> None:
     """Store trip rows in the partitions of their file month (``src_year``/``src_month``)."""
     replace_partitions(
-        df.withColumnRenamed("src_year", "year").withColumnRenamed("src_month", "month"), root
+        df.withColumnRenamed("src_year", "year").withColumnRenamed("src_month", "month"),
+        root,
+        rebalance=rebalance,
     )
 
 
