@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.calendar import month_index
+from tripflow.functions.timeparse import parse_wallclock
 from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
-from tripflow.functions.timeparse import parse_wallclock
 from tripflow.sources.conform import yellow_history
 from tripflow.sources.datasets import GREEN, YELLOW, DatasetSpec
 from tripflow.sources.ingest import ingest_filed_rows
@@ -102,26 +102,37 @@ def run_monthly_rollup(
     return spark.createDataFrame(rows, STRAY_COUNTS_SCHEMA)
 
 
-def pending_months(spark: SparkSession, lake_root: str, out_root: str, published: Iterable[Sequence[int]] = ()) -> list:
-    """Yellow file months in the lake that have no published partition yet."""
+def pending_months(
+    spark: SparkSession,
+    lake_root: str,
+    out_root: str,
+    published: Iterable[Sequence[int]] = (),
+    spec: DatasetSpec = YELLOW,
+) -> list:
+    """File months of a dataset in the lake that have no published partition
+    yet, from the two directory listings only."""
     done = set(list_months(spark, out_root)) | {(int(y), int(m)) for y, m in published}
-    return [p for p in list_months(spark, dataset_root(lake_root, "yellow")) if p not in done]
+    return [p for p in list_months(spark, dataset_root(lake_root, spec.name)) if p not in done]
 
 
 def backfill_rollup(
-    spark: SparkSession, lake_root: str, out_root: str, published: Iterable[Sequence[int]] = ()
+    spark: SparkSession,
+    lake_root: str,
+    out_root: str,
+    published: Iterable[Sequence[int]] = (),
+    spec: DatasetSpec = YELLOW,
 ) -> DataFrame | None:
-    """Roll up every yellow lake month not yet published, all in one job.
+    """Roll up every lake month of a dataset not yet published, all in one job.
 
     Months already published (found in ``out_root`` or listed in
     ``published``) are skipped, so a rerun after a stop completes the rest.
     The result equals running :func:`run_monthly_rollup` month by month, in
     any order.  Returns the stray counts, or None when nothing was pending.
     """
-    todo = pending_months(spark, lake_root, out_root, published)
+    todo = pending_months(spark, lake_root, out_root, published, spec)
     if not todo:
         return None
-    return run_monthly_rollup(spark, lake_root, out_root, todo)
+    return run_monthly_rollup(spark, lake_root, out_root, todo, spec)
 
 
 def stage_yellow_lake(spark: SparkSession, tables_dir: str, with_text_era: bool = False) -> str:
