@@ -74,3 +74,28 @@ def test_lagged_month_crosses_year_end(spark):
     df = spark.createDataFrame([(dt.datetime(2011, 1, 1),), (dt.datetime(2024, 4, 30, 23, 59),)], "d timestamp_ntz")
     got = [r.m for r in df.select(lagged_month(F.col("d")).alias("m")).collect()]
     assert got == [dt.date(2010, 11, 1), dt.date(2024, 2, 1)]
+
+
+def test_wallclock_arithmetic_ignores_daylight_saving(spark):
+    from tripflow.functions.calendar import micros_between, wallclock_from_micros, wallclock_literal, wallclock_micros
+    from tripflow.streaming.sources import event_time, wallclock
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 10, 1, 35, 29, 250000), dt.datetime(2024, 3, 10, 2, 5, 58)),
+             (dt.datetime(2024, 11, 3, 1, 30), dt.datetime(2024, 11, 3, 1, 45))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        got = df.select(
+            micros_between(F.col("a"), F.col("b")).alias("us"),
+            wallclock_from_micros(wallclock_micros(F.col("b"))).alias("back"),
+            wallclock(event_time(F.col("b"))).alias("round"),
+            wallclock_literal(dt.datetime(2024, 3, 10, 2, 30)).alias("lit"),
+        ).collect()
+        assert [r.us for r in got] == [1_828_750_000, 900_000_000]
+        assert [r.back for r in got] == [dt.datetime(2024, 3, 10, 2, 5, 58), dt.datetime(2024, 11, 3, 1, 45)]
+        assert [r.round for r in got] == [r.back for r in got]
+        assert got[0].lit == dt.datetime(2024, 3, 10, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Calendar keys of the hourly rollup, in output order.
 CALENDAR_KEYS = ("year", "month", "day", "hour", "dow")
@@ -57,3 +58,39 @@ def lagged_month(date: Column, lag: int = 2) -> Column:
     because files are published some weeks after their month ends.
     """
     return F.add_months(F.trunc(F.to_date(date), "month"), -lag)
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as ``timestamp_ntz``."""
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+
+def wallclock_literal(value) -> Column:
+    """A Python ``datetime`` as a ``timestamp_ntz`` literal with the same reading.
+
+    A plain datetime literal would be read as a zoned timestamp in the
+    session zone; going through its text keeps the wall-clock reading.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampNTZType())
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end`` (may be negative).
+
+    The difference of two ``timestamp_ntz`` values is a day-time interval that
+    does not depend on the session zone (``timestamp_diff`` does, across a
+    daylight-saving gap), and it converts exactly to seconds.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(24,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
+
+
+def wallclock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to the wall-clock reading ``ts``."""
+    return micros_between(epoch(), ts)
+
+
+def wallclock_from_micros(micros: Column) -> Column:
+    """Inverse of :func:`wallclock_micros`."""
+    seconds = micros.cast("decimal(24,0)") / F.lit(1_000_000)
+    return epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.calendar import month_index
+from tripflow.functions.calendar import month_index, wallclock_literal
 from tripflow.operators import rollup
 from tripflow.sources.datasets import YELLOW, DatasetSpec
 
@@ -119,7 +119,7 @@ def hourly_zero_fill(rollup: DataFrame, first_hour, last_hour) -> DataFrame:
     sums = known.groupBy(hour_start.alias("hour_start"), "PULocationID").agg(F.sum("qty").alias("trips"))
     series = known.select("PULocationID").distinct().select(
         F.explode(
-            F.sequence(F.lit(first_hour).cast("timestamp_ntz"), F.lit(last_hour).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
+            F.sequence(wallclock_literal(first_hour), wallclock_literal(last_hour), F.expr("INTERVAL 1 HOUR"))
         ).alias("hour_start"),
         "PULocationID",
     )

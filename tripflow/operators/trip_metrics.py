@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.calendar import hour_start, month_index
+from tripflow.functions.calendar import hour_start, micros_between, month_index
 from tripflow.functions.money import safe_ratio
 from tripflow.functions.text import normalise_code, parse_double, payment_kind
 from tripflow.operators import rollup
@@ -118,7 +118,7 @@ def base_affiliation(fhv: DataFrame) -> DataFrame:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Wall-clock seconds from ``start`` to ``end`` as a double (may be negative)."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def wait_times(fhvhv: DataFrame) -> DataFrame:
@@ -204,7 +204,7 @@ DURATION_BANDS = (
 
 def duration_band(pickup: Column, dropoff: Column) -> Column:
     """The duration band of a trip; ``missing`` when either time is NULL."""
-    us = F.timestamp_diff("MICROSECOND", pickup, dropoff)
+    us = micros_between(pickup, dropoff)
     return (
         F.when(pickup.isNull() | dropoff.isNull(), F.lit("missing"))
         .when(us < 0, F.lit("negative"))
