@@ -77,3 +77,24 @@ def test_job_reads_only_requested_months(spark, sf001):
     out = fresh_dir(spark, "rollup")
     rollup_jobs.run_monthly_rollup(spark, src, out, [(2024, 3)])
     assert lake.list_months(spark, out) == [(2024, 3)]
+
+
+def test_csv_months_roll_up_like_parquet(spark, tmp_path):
+    import io
+
+    import pandas as pd
+
+    from tests.test_rollup import EDGE_CSV, expected_frame
+    from tripflow.sources.ingest import ingest_file
+
+    edge = pd.read_csv(io.StringIO(EDGE_CSV), dtype=str)
+    root = fresh_dir(spark, "lake")
+    for (y, m), rows in edge.groupby(["src_year", "src_month"]):
+        path = tmp_path / f"yellow_tripdata_{y}-{int(m):02d}.csv"
+        rows.drop(columns=["src_year", "src_month"]).to_csv(path, index=False)
+        ingest_file(spark, str(path), "csv", root, "yellow", int(y), int(m))
+    out = fresh_dir(spark, "rollup")
+    rollup_jobs.backfill_rollup(spark, root, out)
+    e = expected_frame()
+    published = e[((e.year == 2024) & (e.month == 2) & (e.day == 29)) | ((e.month == 1) & e.day.isin([7, 13]))]
+    assert_same_rows(_table(spark, out), published.reset_index(drop=True))
