@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions.calendar import month_index
 from tripflow.functions.timeparse import parse_wallclock
 from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
@@ -46,29 +45,6 @@ STRAY_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _stray_metrics(trips: DataFrame, periods: Sequence[tuple[int, int]], spec: DatasetSpec = YELLOW) -> list:
-    """Aggregate expressions counting rows and strays of each requested month.
-
-    They ride along the rollup's own scan through ``observe``, so the report
-    costs no second pass over the raw rows.  Their number grows with the
-    number of requested months only.
-    """
-    pickup = rollup.pickup_time(trips, spec)
-    filed = month_index(F.col("src_year"), F.col("src_month"))
-    picked = month_index(F.year(pickup), F.month(pickup))
-    exprs = []
-    for y, m in periods:
-        here = (F.col("src_year") == y) & (F.col("src_month") == m)
-        tag = f"{y}_{m}"
-        exprs += [
-            F.count(F.when(here, 1)).alias(f"rows_{tag}"),
-            F.count(F.when(here & pickup.isNull(), 1)).alias(f"null_{tag}"),
-            F.count(F.when(here & (picked < filed), 1)).alias(f"earlier_{tag}"),
-            F.count(F.when(here & (picked > filed), 1)).alias(f"later_{tag}"),
-        ]
-    return exprs
-
-
 def run_monthly_rollup(
     spark: SparkSession,
     lake_root: str,
@@ -90,15 +66,19 @@ def run_monthly_rollup(
         raise ValueError("lake_root and out_root are required")
     months = check_periods(periods)
     trips = read_months(spark, dataset_root(lake_root, spec.name), months, schema=spec.declared)
-    observation = Observation("strays")
-    observed = trips.observe(observation, *_stray_metrics(trips, months, spec))
-    replace_partitions(rollup.published_rollup(observed, spec), out_root)
-    metrics = observation.get
+    replace_partitions(rollup.published_rollup(trips, spec), out_root)
+    # The stray report is its own aggregate rather than metrics observed
+    # during the write: accumulated metrics can count twice when lost shuffle
+    # files are recomputed, an aggregate cannot.  Its scan reads only the
+    # pickup and the file month.
+    found = {
+        (r.src_year, r.src_month): r
+        for r in rollup.stray_counts(trips.select(spec.pickup, "src_year", "src_month"), spec).collect()
+    }
     rows = []
     for y, m in months:
-        tag = f"{y}_{m}"
-        null, early, late = metrics[f"null_{tag}"], metrics[f"earlier_{tag}"], metrics[f"later_{tag}"]
-        rows.append((y, m, metrics[f"rows_{tag}"], null, early, late, null + early + late))
+        r = found.get((y, m))
+        rows.append((y, m, r.rows, r.null_pickup, r.earlier, r.later, r.strays) if r else (y, m, 0, 0, 0, 0, 0))
     return spark.createDataFrame(rows, STRAY_COUNTS_SCHEMA)
 
 
