@@ -111,21 +111,22 @@ def hourly_zero_fill(rollup: DataFrame, first_hour, last_hour) -> DataFrame:
     """A complete hourly series per pickup zone from ``first_hour`` to
     ``last_hour`` (inclusive hour starts), with 0 where the rollup has no row.
 
-    The series is generated per zone with ``sequence`` and joined to the
-    zone-hour sums on both keys, so no cross join is needed.
+    The series is generated per zone with ``sequence`` (no cross join), given
+    zero trips, and unioned with the zone-hour sums; one aggregate then adds
+    them up, so a single hash shuffle replaces a sort-merge join.
     """
+    first, last = wallclock_literal(first_hour), wallclock_literal(last_hour)
     hour_start = F.make_timestamp_ntz("year", "month", "day", "hour", F.lit(0), F.lit(0))
     known = rollup.filter(F.col("PULocationID").isNotNull())
-    sums = known.groupBy(hour_start.alias("hour_start"), "PULocationID").agg(F.sum("qty").alias("trips"))
+    sums = known.select(hour_start.alias("hour_start"), "PULocationID", F.col("qty").alias("trips")).filter(
+        F.col("hour_start").between(first, last)
+    )
     series = known.select("PULocationID").distinct().select(
-        F.explode(
-            F.sequence(wallclock_literal(first_hour), wallclock_literal(last_hour), F.expr("INTERVAL 1 HOUR"))
-        ).alias("hour_start"),
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
         "PULocationID",
+        F.lit(0).cast("long").alias("trips"),
     )
-    return series.join(sums, ["hour_start", "PULocationID"], "left").select(
-        "hour_start", "PULocationID", F.coalesce("trips", F.lit(0)).alias("trips")
-    )
+    return series.unionByName(sums).groupBy("hour_start", "PULocationID").agg(F.sum("trips").alias("trips"))
 
 
 def zone_share_of_month(rollup: DataFrame) -> DataFrame:
