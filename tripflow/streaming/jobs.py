@@ -55,7 +55,8 @@ def start_landing_ingest(
 
     The file sink commits each batch through its metadata log, and the
     checkpoint records which files were read, so every input row lands
-    exactly once across stops and restarts.
+    exactly once across stops and restarts.  The query keeps no state;
+    ``partitions`` is accepted so all starters share one signature.
     """
     rows = trip_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     lake_rows = rows.withColumnRenamed("src_year", "year").withColumnRenamed("src_month", "month")
