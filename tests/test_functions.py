@@ -16,6 +16,8 @@ TIMES = [
     ("2023-02-29 12:00:00", None),
     ("2010-13-45 25:61:00", None),
     ("0000-00-00 00:00:00", None),
+    ("0000-01-01 00:00:00", None),
+    ("0001-01-01 00:00:00", dt.datetime(1, 1, 1)),
     ("2010-12-01T08:46:46", None),
     ("2010-11-19 01:34:04.0", None),
     ("  2010-12-08 23:43:49 ", None),

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Exact text layout of a trip time: ASCII digits, one space, nothing around it.
-WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Year 0000 is rejected: it is no year of the common era, and clients such as
+# Python's datetime cannot hold it.
+WALLCLOCK_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_wallclock(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``, NULL otherwise.
 
-    The shape check rejects ``T`` separators, fractions, padding and
-    non-ASCII digits; ``try_cast`` then rejects impossible dates such as
-    2023-02-29 or hour 25.  Neither step depends on the session time zone.
+    The shape check rejects ``T`` separators, fractions, padding,
+    non-ASCII digits and year 0000; ``try_cast`` then rejects impossible
+    dates such as 2023-02-29 or hour 25.  Neither step depends on the session time zone.
     """
     return F.when(text.rlike(WALLCLOCK_PATTERN), text.try_cast(T.TimestampNTZType()))
 

@@ -203,7 +203,7 @@ WHERE (src_year = 2024 AND src_month = 1) OR (src_year = 2024 AND src_month = 2)
 # Strict reading of text-era yellow rows: exact time layout, plain numbers.
 _TEXT_TIME = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
-    "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+    "AND NOT starts_with({c}, '0000') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 )
 _TEXT_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _TEXT_DOUBLE = (
