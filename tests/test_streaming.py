@@ -71,3 +71,16 @@ def test_compacted_changelog_reads_the_same(spark, sf001):
     trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet").filter(
         (F.col("src_year") == 2023) & F.col("src_month").isin(10, 11, 12))
     assert_same_rows(jobs.read_hourly_routes(spark, out).toPandas(), rollup.published_rollup(trips, YELLOW).toPandas())
+
+
+def test_live_rollup_compacts_itself(spark, sf001):
+    from tripflow.sources.lake import list_names
+
+    out = fresh_dir(spark, "rollup-log")
+    landing, checkpoint = fresh_dir(spark, "landing"), fresh_dir(spark, "checkpoint")
+    _land(spark, sf001, landing, [m for arrival in ARRIVALS for m in arrival])
+    q = jobs.start_hourly_routes(spark, landing, out, checkpoint, max_files_per_trigger=1, compact_every=2)
+    q.awaitTermination()
+    assert [n for n in list_names(spark, f"{out}/snapshots") if n.startswith("through=")]
+    batch = rollup.published_rollup(spark.read.parquet(f"{sf001}/yellow_trips.parquet"), YELLOW)
+    assert_same_rows(jobs.read_hourly_routes(spark, out).toPandas(), batch.toPandas())

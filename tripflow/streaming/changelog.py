@@ -33,13 +33,24 @@ def _snapshots(root: str) -> str:
 
 
 class ChangelogSink:
-    """``foreachBatch`` target that logs changed groups by batch id."""
+    """``foreachBatch`` target that logs changed groups by batch id.
 
-    def __init__(self, root: str):
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    folds the log into a new snapshot, so reads stay bounded without a
+    separate job.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str] = (), compact_every: int | None = None):
+        if compact_every is not None and (compact_every < 1 or not keys):
+            raise ValueError("compaction needs the group keys and a positive interval")
         self.root = root.rstrip("/")
+        self.keys = tuple(keys)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{_log(self.root)}/batch_id={int(batch_id)}")
+        if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+            compact(batch.sparkSession, self.root, self.keys)
 
 
 def _latest_snapshot(spark: SparkSession, root: str) -> int | None:

@@ -75,11 +75,13 @@ def read_landed(spark: SparkSession, lake_root: str) -> DataFrame:
     return df.withColumnRenamed("year", "src_year").withColumnRenamed("month", "src_month")
 
 
-def _start_changelog(agg: DataFrame, out_root: str, checkpoint: str, trigger, partitions=None) -> StreamingQuery:
+def _start_changelog(
+    agg: DataFrame, out_root: str, checkpoint: str, trigger, partitions=None, keys=(), compact_every=None
+) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(ChangelogSink(out_root))
+        .foreachBatch(ChangelogSink(out_root, keys, compact_every))
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
     with state_partitions(agg.sparkSession, partitions):
@@ -88,17 +90,20 @@ def _start_changelog(agg: DataFrame, out_root: str, checkpoint: str, trigger, pa
 
 def start_hourly_routes(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None,
-    partitions: int | None = None
+    partitions: int | None = None, compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the published hourly route rollup current as files arrive.
 
     The aggregation keeps count and sums per group in the state store (no
     watermark: no row is dropped as late), and every batch logs the groups
     it changed.  State grows with the number of route-hours; on a cluster
-    use the RocksDB state store provider.
+    use the RocksDB state store provider.  ``compact_every`` folds the log
+    into a snapshot every so many batches.
     """
     rows = trip_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    return _start_changelog(rollup.published_rollup(rows, YELLOW), out_root, checkpoint, trigger, partitions)
+    return _start_changelog(
+        rollup.published_rollup(rows, YELLOW), out_root, checkpoint, trigger, partitions, ROLLUP_KEYS, compact_every
+    )
 
 
 def read_hourly_routes(spark: SparkSession, out_root: str) -> DataFrame:
