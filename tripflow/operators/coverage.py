@@ -173,8 +173,9 @@ def unfinished_runs(job_runs: DataFrame) -> DataFrame:
     )
 
 
-def changed_since_ingest(source_files: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """Months whose current listing was published after their last successful ingest.
+def changed_listings(source_files: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Current listings published after their month's last successful ingest,
+    with the file to fetch again (url, file_format) and the ingest time.
 
     The ingest time of a dataset month is the latest ``ended_at`` of a
     successful try of ``download_<dataset>`` for it.
@@ -192,7 +193,13 @@ def changed_since_ingest(source_files: DataFrame, job_runs: DataFrame) -> DataFr
         current_listings(source_files)
         .join(ingested, ["dataset", "year", "month"], "inner")
         .filter(F.col("published_at") > F.col("ingested_at"))
-        .select("dataset", "year", "month", "file_id", "published_at", "ingested_at")
+    )
+
+
+def changed_since_ingest(source_files: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Months whose current listing was published after their last successful ingest."""
+    return changed_listings(source_files, job_runs).select(
+        "dataset", "year", "month", "file_id", "published_at", "ingested_at"
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripflow.operators import coverage
+from tripflow.plans.rollup_jobs import run_monthly_rollup
 from tripflow.sources.datasets import DATASETS, TRIP_TABLES
 from tripflow.sources.ingest import ingest_listed_files
 from tripflow.sources.lake import dataset_root, list_months
@@ -180,6 +181,28 @@ def refresh_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.changed_since_ingest(table(spark, tables_dir, "source_files"), table(spark, tables_dir, "job_runs"))
 
 
+def refresh_changed_job(
+    spark: SparkSession, source_files: DataFrame, job_runs: DataFrame, lake_root: str, rollup_root: str
+) -> DataFrame:
+    """Re-ingest every month republished after its last successful ingest, then
+    rebuild the published rollup partitions of the re-ingested yellow months.
+
+    The changed months (bounded by datasets x months) are brought to the
+    driver only to schedule the reads; each dataset's files are ingested in
+    one job, and the yellow rollup months in one more.  Returns the months
+    that were refreshed.
+    """
+    changed = coverage.changed_listings(source_files, job_runs).select(
+        "dataset", "year", "month", "url", "file_format"
+    ).collect()
+    for name in DATASETS:
+        ingest_listed_files(spark, [r.asDict() for r in changed if r.dataset == name], lake_root, name)
+    yellow = sorted((r.year, r.month) for r in changed if r.dataset == "yellow")
+    if yellow:
+        run_monthly_rollup(spark, lake_root, rollup_root, yellow)
+    return spark.createDataFrame([(r.dataset, r.year, r.month) for r in changed], LAKE_MONTHS_SCHEMA)
+
+
 REFRESH_CHANGED_MONTHS_SQL = f"""
 WITH {_CURRENT_LISTING_SQL},
 ingested AS (
