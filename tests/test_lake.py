@@ -102,3 +102,30 @@ def test_conform_keeps_every_row(spark):
     typed = conform_text_yellow(text)
     assert typed.count() == 8
     assert dict((f.name, f.dataType) for f in typed.schema)["tpep_pickup_datetime"] == YELLOW_DECLARED["tpep_pickup_datetime"].dataType
+
+
+def test_listed_files_of_both_eras_in_one_backfill(spark, tmp_path):
+    # Made-up files: a text-era CSV month and a Parquet month with a string-typed extra column.
+    csv = str(tmp_path / "yellow_tripdata_2010-11.csv")
+    with open(csv, "w") as fh:
+        fh.write("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,"
+                 "PULocationID,DOLocationID,payment_type,fare_amount,tip_amount,total_amount\n")
+        fh.write("CMT,2010-11-05 08:00:00,2010-11-05 08:10:00,2,1.5,10,20,CASH,10,1,11\n")
+    pq = str(tmp_path / "yellow_tripdata_2011-01.parquet")
+    spark.createDataFrame(
+        [(2, dt.datetime(2011, 1, 5, 9), dt.datetime(2011, 1, 5, 9, 20), 1.0, 2.0, 11, 21, 12.0, 2.0, "x")],
+        "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count double, trip_distance double, PULocationID int, DOLocationID int, fare_amount double, "
+        "tip_amount double, note string",
+    ).write.parquet(pq)
+    root = fresh_dir(spark, "lake")
+    months = ingest.ingest_listed_files(
+        spark,
+        [{"year": 2010, "month": 11, "url": csv, "file_format": "csv"},
+         {"year": 2011, "month": 1, "url": pq, "file_format": "parquet"}],
+        root, "yellow",
+    )
+    assert months == [(2010, 11), (2011, 1)]
+    rows = lake.read_months(spark, f"{root}/yellow", months, schema=YELLOW_DECLARED).orderBy("src_year").collect()
+    assert [r.PULocationID for r in rows] == [10, 11]
+    assert [r.tpep_pickup_datetime for r in rows] == [dt.datetime(2010, 11, 5, 8), dt.datetime(2011, 1, 5, 9)]

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.sources.conform import conform_text_yellow
 from tripflow.sources.lake import dataset_root, partition_dir, write_file_months
@@ -89,28 +90,43 @@ def ingest_filed_rows(rows: DataFrame, lake_root: str, dataset: str, file_format
     write_file_months(rows, dataset_root(lake_root, dataset))
 
 
+def _union_settling_types(parts: list[DataFrame]) -> DataFrame:
+    """Union monthly parts by name; a column whose type differs between parts
+    becomes the wider numeric type, or text when the types are not both
+    numbers, so one drifted month cannot fail the whole write."""
+    types: dict[str, set] = {}
+    for p in parts:
+        for f in p.schema.fields:
+            types.setdefault(f.name, set()).add(f.dataType)
+    to_text = {
+        name for name, ts in types.items()
+        if len(ts) > 1 and not all(isinstance(t, T.NumericType) for t in ts)
+    }
+    out = None
+    for p in parts:
+        fixed = p.withColumns({c: F.col(c).cast("string") for c in p.columns if c in to_text})
+        out = fixed if out is None else out.unionByName(fixed, allowMissingColumns=True)
+    return out
+
+
 def ingest_listed_files(
     spark: SparkSession, listing: Iterable[dict], lake_root: str, dataset: str
 ) -> list[tuple[int, int]]:
-    """Ingest many listed files of one dataset in a single job.
+    """Ingest many listed files of one dataset, one job per file format.
 
     ``listing`` holds dicts with ``year``, ``month``, ``url`` and
     ``file_format``.  Every file is read and converted on its own, so a type
-    that drifts between months is settled before the union; the union is then
-    written once, replacing only those months.  Each file holds one month,
-    so the write needs no shuffle.  Returns the months written.
+    that drifts between months is settled before the union; each format's
+    union is then written once, replacing only those months.  Each file holds
+    one month, so the write needs no shuffle.  Returns the months written.
     """
-    parts = []
+    by_format: dict[str, list[DataFrame]] = {}
     months = []
     for entry in listing:
-        y, m = int(entry["year"]), int(entry["month"])
-        rows = as_lake_rows(read_source_file(spark, entry["url"], entry["file_format"]), dataset, entry["file_format"])
-        parts.append(rows.withColumns({"src_year": F.lit(y), "src_month": F.lit(m)}))
+        y, m, fmt = int(entry["year"]), int(entry["month"]), entry["file_format"]
+        rows = as_lake_rows(read_source_file(spark, entry["url"], fmt), dataset, fmt)
+        by_format.setdefault(fmt, []).append(rows.withColumns({"src_year": F.lit(y), "src_month": F.lit(m)}))
         months.append((y, m))
-    if not parts:
-        return []
-    combined = parts[0]
-    for p in parts[1:]:
-        combined = combined.unionByName(p, allowMissingColumns=True)
-    write_file_months(combined, dataset_root(lake_root, dataset), rebalance=False)
+    for parts in by_format.values():
+        write_file_months(_union_settling_types(parts), dataset_root(lake_root, dataset), rebalance=False)
     return sorted(months)
