@@ -8,7 +8,7 @@ from tripflow.plans import bookkeeping
 from tripflow.plans.rollup_jobs import run_monthly_rollup
 from tripflow.plans.workspace import fresh_dir
 from tripflow.sources import lake
-from tripflow.sources.ingest import ingest_month
+from tripflow.sources.ingest import ingest_filed_rows, ingest_month
 
 
 def test_backfill_ingests_missing_months_once(spark, sf001, tmp_path):
@@ -71,3 +71,19 @@ def test_refresh_reingests_and_rebuilds_changed_yellow_months(spark, sf001, tmp_
                           & (F.year("tpep_pickup_datetime") == 2024) & (F.month("tpep_pickup_datetime") == 1)
                           & F.col("tpep_dropoff_datetime").isNotNull()).count()
     assert published == expected
+
+
+def test_rollup_of_months_without_a_successful_run(spark, sf001):
+    root, out = fresh_dir(spark, "lake"), fresh_dir(spark, "rollup")
+    ingest_filed_rows(spark.read.parquet(f"{sf001}/yellow_trips.parquet"), root, "yellow")
+    # Made-up run log: October succeeded, November failed, December is still running.
+    job_runs = spark.createDataFrame(
+        [(1, "aggregate_yellow", "yellow", dt.datetime(2023, 12, 1), 2023, 10, "success", 1, dt.datetime(2023, 12, 1), dt.datetime(2023, 12, 1, 1)),
+         (2, "aggregate_yellow", "yellow", dt.datetime(2024, 1, 1), 2023, 11, "failed", 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 1)),
+         (3, "aggregate_yellow", "yellow", dt.datetime(2024, 2, 1), 2023, 12, "running", 1, dt.datetime(2024, 2, 1), None)],
+        "run_id long, job string, dataset string, logical_date timestamp_ntz, data_year int, data_month int, "
+        "state string, try_number int, started_at timestamp_ntz, ended_at timestamp_ntz",
+    )
+    strays = bookkeeping.rollup_pending_runs(spark, job_runs, root, out).collect()
+    assert sorted((r.src_year, r.src_month) for r in strays) == [(2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 3)]
+    assert (2023, 10) not in lake.list_months(spark, out)

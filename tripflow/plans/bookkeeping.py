@@ -144,6 +144,21 @@ def backfill_ingest_job(
     return spark.createDataFrame(pending, coverage.PENDING_LISTING_SCHEMA)
 
 
+def rollup_pending_runs(
+    spark: SparkSession, job_runs: DataFrame, lake_root: str, rollup_root: str, job: str = "aggregate_yellow"
+) -> DataFrame | None:
+    """Roll up, in one job, every yellow lake month that has no successful run
+    of ``job`` in the run log.  Lake months come from the partition listing;
+    only the pending month list (bounded by the months of history) reaches
+    the driver.  Returns the stray counts, or None when nothing is pending.
+    """
+    lake = lake_months(spark, lake_root, ("yellow",)).select("year", "month")
+    todo = [(r.year, r.month) for r in lake.join(coverage.done_months(job_runs, job), ["year", "month"], "left_anti").collect()]
+    if not todo:
+        return None
+    return run_monthly_rollup(spark, lake_root, rollup_root, todo)
+
+
 def pending_rollup_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow lake months with no successful rollup run, and their row counts."""
     lake = coverage.lake_month_counts({"yellow": _lake_tables(spark, tables_dir)["yellow"]})
