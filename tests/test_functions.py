@@ -10,6 +10,7 @@ from tripflow.functions.money import tip_ratio
 from tripflow.functions.text import parse_double, parse_int, payment_kind
 from tripflow.functions.timeparse import parse_wallclock
 
+# Made-up pickup texts: valid, impossible and wrongly laid out times.
 TIMES = [
     ("2024-01-07 08:05:00", dt.datetime(2024, 1, 7, 8, 5)),
     ("2024-02-29 12:00:00", dt.datetime(2024, 2, 29, 12)),
@@ -44,6 +45,7 @@ def test_parse_wallclock_is_strict_and_zone_free(spark, zone):
 
 
 def test_numbers_from_text(spark):
+    # Made-up number texts as old CSV files write them.
     rows = [(" 1.5 ",), ("N/A",), ("",), (None,), ("+3",), ("-0",), ("1e5",), ("NaN",), ("12",), ("\t7\n",)]
     df = spark.createDataFrame(rows, "s string")
     got = df.select(parse_double(F.col("s")).alias("d"), parse_int(F.col("s")).alias("i")).collect()
@@ -52,6 +54,7 @@ def test_numbers_from_text(spark):
 
 
 def test_payment_kinds(spark):
+    # Made-up payment codes in the spellings old files use.
     codes = ["CASH", "Cash", "CSH", " Cas ", "CRD", "Credit", "cre", "No Charge", "noc", "Dispute", "DIS", None, "UNK", ""]
     df = spark.createDataFrame([(c,) for c in codes], "s string")
     got = [r.k for r in df.select(payment_kind(F.col("s")).alias("k")).collect()]

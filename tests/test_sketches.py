@@ -92,3 +92,18 @@ def test_stored_sample_ignores_scan_splits(spark, sf01):
     sizes = trips.groupBy("src_year", "src_month").count().toPandas().set_index(["src_year", "src_month"])["count"]
     for key, n in sizes.items():
         assert 0.006 * n <= per_month.get(key, 0) <= 0.014 * n
+
+
+def test_checked_table_is_never_overwritten(spark, sf001):
+    import pytest
+
+    from tripflow.plans.workspace import fresh_dir
+
+    root = fresh_dir(spark, "checked")
+    trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    quality.write_checked(trips, root)
+    clean, quarantine = quality.read_clean(spark, root), quality.read_quarantine(spark, root)
+    assert clean.count() + quarantine.count() == trips.count()
+    assert "rule" not in clean.columns and quarantine.filter("rule = 'ok'").count() == 0
+    with pytest.raises(Exception):
+        quality.write_checked(trips, root)

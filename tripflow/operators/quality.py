@@ -51,12 +51,13 @@ def write_checked(trips: DataFrame, root: str, spec: DatasetSpec = YELLOW) -> No
 
     One scan and one write serve both tables; rebalancing on the rule lets
     adaptive execution split the large ``ok`` partition into files of the
-    advisory size.
+    advisory size.  ``root`` must not exist yet: every check run writes a new
+    table, and nothing already there is replaced.
     """
     (
         check(trips, spec)
         .hint("rebalance", "rule")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("rule")
         .parquet(root)
     )
