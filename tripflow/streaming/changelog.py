@@ -64,15 +64,36 @@ def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
     return max(done) if done else None
 
 
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    ids = []
+    for name in list_names(spark, _log(root)):
+        m = re.fullmatch(r"batch_id=(\d+)", name)
+        if m:
+            ids.append(int(m.group(1)))
+    return sorted(ids)
+
+
 def current(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """The latest value of every group in a changelog written by :class:`ChangelogSink`."""
-    log = spark.read.parquet(_log(root))
+    """The latest value of every group in a changelog written by :class:`ChangelogSink`.
+
+    Only the newest complete snapshot and the batch folders after it are
+    read; the folder names are listed once, so older batches cost nothing.
+    """
     through = _latest_snapshot(spark, root)
-    if through is not None:
-        snap = spark.read.parquet(f"{_snapshots(root)}/through={through}").withColumn(
-            "batch_id", F.lit(through).cast(log.schema["batch_id"].dataType)
+    newer = [b for b in _batch_ids(spark, root) if through is None or b > through]
+    parts = []
+    if newer:
+        parts.append(
+            spark.read.option("basePath", _log(root)).parquet(*[f"{_log(root)}/batch_id={b}" for b in newer])
         )
-        log = snap.unionByName(log.filter(F.col("batch_id") > through))
+    if through is not None:
+        snap = spark.read.parquet(f"{_snapshots(root)}/through={through}")
+        parts.append(snap.withColumn("batch_id", F.lit(through)))
+    if not parts:
+        raise FileNotFoundError(f"no changelog batches under {root}")
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p.withColumn("batch_id", F.col("batch_id").cast(log.schema["batch_id"].dataType)))
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -84,10 +105,10 @@ def compact(spark: SparkSession, root: str, keys: Sequence[str]) -> int | None:
     Returns the batch id the snapshot runs through, or None for an empty log.
     Log partitions stay in place; readers skip those the snapshot covers.
     """
-    log = spark.read.parquet(_log(root))
-    last = log.agg(F.max("batch_id").alias("b")).first().b
-    if last is None:
+    ids = _batch_ids(spark, root)
+    if not ids:
         return None
+    last = ids[-1]
     through = _latest_snapshot(spark, root)
     if through is not None and through >= last:
         return through
