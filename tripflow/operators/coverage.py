@@ -52,16 +52,16 @@ def lake_month_counts(tables: Mapping[str, Iterable[DataFrame]]) -> DataFrame:
 
     ``tables`` maps a dataset name to the tables that hold its months (the
     text-era yellow table counts as yellow).  Only the period columns are
-    read.
+    read, and one aggregate over their union counts them all.
     """
-    out = None
+    periods = None
     for name, dfs in tables.items():
         for df in dfs:
-            part = df.groupBy(
+            part = df.select(
                 F.lit(name).alias("dataset"), F.col("src_year").alias("year"), F.col("src_month").alias("month")
-            ).agg(F.count(F.lit(1)).alias("rows"))
-            out = part if out is None else out.unionByName(part)
-    return out.groupBy("dataset", "year", "month").agg(F.sum("rows").alias("rows"))
+            )
+            periods = part if periods is None else periods.unionByName(part)
+    return periods.groupBy("dataset", "year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def period_coverage(spine: DataFrame, counts: DataFrame) -> DataFrame:
