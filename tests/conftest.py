@@ -39,3 +39,12 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf01(data_dir):
     return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no folder of odd rows next to the scale folders")
+    return path

@@ -107,3 +107,9 @@ def test_checked_table_is_never_overwritten(spark, sf001):
     assert "rule" not in clean.columns and quarantine.filter("rule = 'ok'").count() == 0
     with pytest.raises(Exception):
         quality.write_checked(trips, root)
+
+
+def test_sketch_bounds_hold_on_odd_rows(spark, odd_dir):
+    test_distinct_routes_within_five_percent(spark, odd_dir)
+    test_distance_quantiles_within_one_percent_of_rank(spark, odd_dir)
+    test_tip_ratio_quantiles_within_one_percent_of_rank(spark, odd_dir)
