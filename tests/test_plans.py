@@ -33,3 +33,19 @@ def test_month_scan_lists_only_requested_months(spark, sf001):
 
     files = rollup_jobs.scan_month(spark, sf001, [(2024, 2)]).inputFiles()
     assert files and all("/year=2024/month=2/" in f for f in files)
+
+
+def test_row_sampler_stays_in_the_jvm(spark, sf001):
+    from tripflow.operators import quality
+
+    df = quality.sample_rows(spark.read.parquet(f"{sf001}/yellow_trips.parquet"), 0.01, 3)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for node in PYTHON_NODES + CROSS_NODES:
+        assert node not in plan
+
+
+def test_stored_sampler_has_no_shuffle(spark, sf001):
+    from tripflow.operators import quality
+
+    df = quality.sample_stored_rows(spark, f"{sf001}/yellow_trips.parquet", 0.01, 3)
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
