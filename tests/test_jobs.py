@@ -98,3 +98,18 @@ def test_csv_months_roll_up_like_parquet(spark, tmp_path):
     e = expected_frame()
     published = e[((e.year == 2024) & (e.month == 2) & (e.day == 29)) | ((e.month == 1) & e.day.isin([7, 13]))]
     assert_same_rows(_table(spark, out), published.reset_index(drop=True))
+
+
+def test_monthly_job_for_high_volume_trips(spark, sf001):
+    from tripflow.operators import rollup as rollup_ops
+    from tripflow.sources.datasets import FHVHV, rollup_schema
+
+    src = fresh_dir(spark, "lake")
+    trips = spark.read.parquet(f"{sf001}/fhvhv_trips.parquet")
+    ingest.ingest_filed_rows(trips, src, "fhvhv")
+    out = fresh_dir(spark, "rollup")
+    rollup_jobs.backfill_rollup(spark, src, out, spec=FHVHV)
+    got = lake.read_history(spark, out, rollup_schema(FHVHV))
+    assert got.columns == [f.name for f in rollup_schema(FHVHV)]
+    assert "avg_trip_miles" in got.columns and "avg_passenger_count" not in got.columns
+    assert_same_rows(got.toPandas(), rollup_ops.published_rollup(trips, FHVHV).toPandas())

@@ -20,7 +20,7 @@ from tripflow.functions.timeparse import parse_wallclock
 from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
 from tripflow.sources.conform import yellow_history
-from tripflow.sources.datasets import GREEN, YELLOW, DatasetSpec
+from tripflow.sources.datasets import GREEN, YELLOW, DatasetSpec, rollup_schema
 from tripflow.sources.ingest import ingest_filed_rows
 from tripflow.sources.lake import (
     check_periods,
@@ -144,7 +144,7 @@ def green_monthly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_filed_rows(table(spark, tables_dir, "green_trips"), lake, "green")
     out = fresh_dir(spark, "rollup")
     run_monthly_rollup(spark, lake, out, list_months(spark, dataset_root(lake, "green")), GREEN)
-    return read_history(spark, out)
+    return read_history(spark, out, rollup_schema(GREEN))
 
 
 def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:

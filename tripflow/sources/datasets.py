@@ -157,6 +157,15 @@ ROLLUP_SCHEMA = T.StructType(
 ROLLUP_KEYS = ("year", "month", "day", "hour", "dow", "PULocationID", "DOLocationID")
 
 
+def rollup_schema(ds: DatasetSpec) -> T.StructType:
+    """Declared schema of a dataset's published hourly route rollup."""
+    fields = [f for f in ROLLUP_SCHEMA.fields[:8]]
+    fields += [T.StructField(out, T.DoubleType()) for out, _ in ds.averages]
+    if ds.tip:
+        fields.append(T.StructField("avg_tip_perc", T.DoubleType()))
+    return T.StructType(fields)
+
+
 def spec(name: str) -> DatasetSpec:
     """The spec of dataset ``name`` (yellow, green, fhv or fhvhv)."""
     try:
