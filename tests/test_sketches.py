@@ -113,3 +113,11 @@ def test_sketch_bounds_hold_on_odd_rows(spark, odd_dir):
     test_distinct_routes_within_five_percent(spark, odd_dir)
     test_distance_quantiles_within_one_percent_of_rank(spark, odd_dir)
     test_tip_ratio_quantiles_within_one_percent_of_rank(spark, odd_dir)
+
+
+def test_rows_differing_in_null_positions_draw_separately(spark):
+    # Made-up rows: the same values with the NULL in different columns.
+    rows = spark.createDataFrame([(1, None)] * 3000 + [(None, 1)] * 3000, "a int, b int")
+    kept = {(r.a, r.b): r["count"] for r in quality.sample_rows(rows, 0.5, 9).groupBy("a", "b").count().collect()}
+    assert set(kept) == {(1, None), (None, 1)}
+    assert kept[(1, None)] != kept[(None, 1)]

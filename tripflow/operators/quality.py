@@ -138,9 +138,10 @@ def sample_rows(trips: DataFrame, fraction: float, seed: int, block: int = 1024)
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     cols = trips.columns
-    counted = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).withColumn(
-        "_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    )
+    # The hash skips NULL fields, so NULL markers keep rows that differ only
+    # in where their NULLs sit on separate draws.
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
+    counted = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).withColumn("_h", row_hash)
     small = counted.filter(F.col("_m") <= block).withColumn(
         "_keep", _kept_copies(F.col("_h"), F.lit(1).cast("long"), F.col("_m"), fraction)
     )

@@ -43,11 +43,10 @@ def non_stray(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
 def enrich(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
     """Every trip with its pickup as wall-clock time plus dow, year, month,
     day, hour and ``tip_perc``.  No row is filtered and nothing raises."""
-    parts = calendar_parts(F.col(spec.pickup))
+    with_time = trips.withColumn(spec.pickup, pickup_time(trips, spec))
+    parts = calendar_parts(with_time[spec.pickup])
     derived = {k: parts[k] for k in ("dow", "year", "month", "day", "hour")}
-    return trips.withColumn(spec.pickup, pickup_time(trips, spec)).withColumns(
-        {**derived, "tip_perc": tip_ratio(F.col(spec.tip), F.col(spec.fare))}
-    )
+    return with_time.withColumns({**derived, "tip_perc": tip_ratio(F.col(spec.tip), F.col(spec.fare))})
 
 
 def hourly_routes(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
