@@ -84,3 +84,35 @@ def test_live_rollup_compacts_itself(spark, sf001):
     assert [n for n in list_names(spark, f"{out}/snapshots") if n.startswith("through=")]
     batch = rollup.published_rollup(spark.read.parquet(f"{sf001}/yellow_trips.parquet"), YELLOW)
     assert_same_rows(jobs.read_hourly_routes(spark, out).toPandas(), batch.toPandas())
+
+
+def test_watermark_drops_rows_that_arrive_too_late(spark):
+    import datetime as dt
+
+    from tripflow.sources.datasets import YELLOW_RAW_SCHEMA
+
+    def trip(ts):
+        values = {f.name: None for f in YELLOW_RAW_SCHEMA.fields}
+        values.update(tpep_pickup_datetime=ts, PULocationID=1, src_year=2024, src_month=1)
+        return tuple(values[f.name] for f in YELLOW_RAW_SCHEMA.fields)
+
+    # Made-up arrivals, one file per micro-batch.  The watermark is the latest
+    # pickup seen less one hour; Spark drops a row whose window ended before
+    # the watermark of the previous batch, so the 10:10 pickup in the fourth
+    # file (previous watermark 11:30) is too late.
+    arrivals = [
+        [dt.datetime(2024, 1, 5, 10, 5), dt.datetime(2024, 1, 5, 10, 20)],
+        [dt.datetime(2024, 1, 5, 12, 30)],
+        [dt.datetime(2024, 1, 5, 14, 40)],
+        [dt.datetime(2024, 1, 5, 10, 10), dt.datetime(2024, 1, 5, 16, 0)],
+    ]
+    landing, checkpoint, out = fresh_dir(spark, "landing"), fresh_dir(spark, "checkpoint"), fresh_dir(spark, "windows")
+    for rows in arrivals:
+        spark.createDataFrame([trip(t) for t in rows], YELLOW_RAW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    query = jobs.start_watermarked_windows(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    query.awaitTermination()
+    got = {(r.window_start, r.trips) for r in spark.read.parquet(out).collect()}
+    day = dt.datetime(2024, 1, 5)
+    assert got == {(day.replace(hour=10), 2), (day.replace(hour=12), 1), (day.replace(hour=14), 1)}
+    dropped = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    assert dropped == 1

@@ -163,9 +163,10 @@ def start_watermarked_windows(
     partitions: int | None = None,
     width: str = "1 hour", delay: str = "1 hour",
 ) -> StreamingQuery:
-    """Hourly pickups per zone with an event-time watermark: a window is
-    written once the watermark passes its end, and rows older than the
-    watermark are dropped.  State holds only windows still open."""
+    """Hourly pickups per zone with an event-time watermark (latest pickup
+    seen less ``delay``): a window is written once the watermark passes its
+    end, and a row whose window ended before the previous micro-batch's
+    watermark is dropped as too late.  State holds only windows still open."""
     rows = trip_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     counts = (
         rows.filter(F.col(YELLOW.pickup).isNotNull())
