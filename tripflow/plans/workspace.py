@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +29,17 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder for one run of job ``name``."""
     return f"{shared_root(spark)}/tripflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh shared folder and read it back.
+
+    Used for frames read many times (model training makes one pass per tree
+    level): the read-back cuts the lineage, so a lost executor re-reads the
+    table instead of recomputing it from the raw trips, its partitions are
+    sized by the files rather than by the shuffle that produced them, and
+    its rows come back in the same order on every read.
+    """
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
