@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,17 @@ def materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """:func:`materialized` for a job that is done with the table when the
+    block ends: the folder, which this call created, is removed again."""
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
