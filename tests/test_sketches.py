@@ -1,11 +1,13 @@
 """Sketch queries within their error bounds, and the sampling laws."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import duck
 from tripflow.operators import quality
 from tripflow.plans import quality_reports
+from tripflow.plans.workspace import fresh_dir
 
 
 def test_distinct_routes_within_five_percent(spark, sf01):
@@ -95,10 +97,6 @@ def test_stored_sample_ignores_scan_splits(spark, sf01):
 
 
 def test_checked_table_is_never_overwritten(spark, sf001):
-    import pytest
-
-    from tripflow.plans.workspace import fresh_dir
-
     root = fresh_dir(spark, "checked")
     trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
     quality.write_checked(trips, root)
