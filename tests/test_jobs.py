@@ -113,3 +113,16 @@ def test_monthly_job_for_high_volume_trips(spark, sf001):
     assert got.columns == [f.name for f in rollup_schema(FHVHV)]
     assert "avg_trip_miles" in got.columns and "avg_passenger_count" not in got.columns
     assert_same_rows(got.toPandas(), rollup_ops.published_rollup(trips, FHVHV).toPandas())
+
+
+def test_reports_over_the_written_table_equal_the_derived_ones(spark, sf001):
+    from tripflow.plans import rollup_reports
+
+    src = fresh_dir(spark, "lake")
+    ingest.ingest_filed_rows(spark.read.parquet(f"{sf001}/yellow_trips.parquet"), src, "yellow")
+    out = fresh_dir(spark, "rollup")
+    rollup_jobs.backfill_rollup(spark, src, out)
+    from_table = rollup_reports.reports_from_table(spark, out)
+    for name, df in from_table.items():
+        derived = getattr(rollup_reports, name)(spark, sf001)
+        assert_same_rows(df.toPandas(), derived.toPandas())
