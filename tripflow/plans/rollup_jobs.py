@@ -20,7 +20,7 @@ from tripflow.functions.timeparse import parse_wallclock
 from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
 from tripflow.sources.conform import yellow_history
-from tripflow.sources.datasets import GREEN, YELLOW, DatasetSpec, rollup_schema
+from tripflow.sources.datasets import FHVHV, GREEN, YELLOW, DatasetSpec, rollup_schema
 from tripflow.sources.ingest import ingest_filed_rows
 from tripflow.sources.lake import (
     check_periods,
@@ -147,6 +147,17 @@ def green_monthly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, out, rollup_schema(GREEN))
 
 
+def fhvhv_monthly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the hourly route rollup of every high-volume for-hire file month
+    (completed trips, mean miles, mean tip over base fare), strays left out,
+    and read the table back with its declared schema."""
+    lake = fresh_dir(spark, "lake")
+    ingest_filed_rows(table(spark, tables_dir, "fhvhv_trips"), lake, "fhvhv")
+    out = fresh_dir(spark, "rollup")
+    run_monthly_rollup(spark, lake, out, list_months(spark, dataset_root(lake, "fhvhv")), FHVHV)
+    return read_history(spark, out, rollup_schema(FHVHV))
+
+
 def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every partition of the published rollup, read with its declared schema."""
     return monthly_rollup_job(spark, tables_dir)
