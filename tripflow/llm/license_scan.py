@@ -12,7 +12,8 @@ always reported.  Everything is built-in column functions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,16 +139,18 @@ def _phrase_places(words: Column, phrase: str) -> Column:
     return F.filter(F.transform(words, here), lambda place: place >= 0)
 
 
+RULE = "array<struct<priority:int,label:string,keyword:string,pattern:string,confidence:double>>"
+FOUND = "array<struct<start:int,end:int,priority:int,label:string,confidence:double>>"
+
+
 def _detections(text: Column, rules: list[Rule]) -> Column:
-    table = F.array(*(
-        F.struct(*(F.lit(getattr(r, name)).alias(name) for name in ("priority", "label", "keyword", "pattern", "confidence"))) for r in rules
-    ))
-    gated = F.filter(table, lambda r: F.contains(text, r["keyword"]))
-    return F.flatten(F.transform(gated, lambda r: F.transform(
-        match_spans(text, r["pattern"]),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), r["priority"].alias("priority"),
-                           r["label"].alias("label"), r["confidence"].alias("confidence")),
-    )))
+    """What the rules find in lower-case ``text``, before suppression."""
+    table = F.from_json(F.lit(json.dumps([asdict(rule) for rule in rules])), RULE)
+    gated = F.filter(table, lambda rule: F.contains(text, rule["keyword"]))
+    return F.flatten(F.transform(gated, lambda rule: F.transform(
+        match_spans(text, rule["pattern"]),
+        lambda s: F.struct(s["start"], s["end"], rule["priority"], rule["label"], rule["confidence"]),
+    ))).cast(FOUND)
 
 
 def _beats(y: Column, x: Column) -> Column:
@@ -184,7 +187,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
     places = {label: _phrase_places(F.col("words"), phrase) for phrase, label in phrases.items()}
     found = found.select("doc_id", "n_words", "all", *(column.alias(f"at_{n}") for n, column in enumerate(places.values())))
     labels = F.array_compact(F.array(*(F.when(F.size(f"at_{n}") > 0, label) for n, label in enumerate(places))))
-    everything = F.coalesce("all", F.filter(_detections(F.lit(""), license_rules()[:1]), lambda d: F.lit(False)))
+    everything = F.coalesce("all", F.array().cast(FOUND))
     kept = F.filter(everything, lambda x: ~F.exists(everything, lambda y: _beats(y, x)))
     return (
         found.select("doc_id", "n_words", F.array_sort(F.concat(*(f"at_{n}" for n in range(len(places))))).alias("places"),

@@ -109,7 +109,7 @@ def _informative(docs: DataFrame, features: int) -> list[str]:
 
 
 def _fit(present: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], features: int,
-         fairness: float, decay: float = 1e-4, rounds: int = 300) -> tuple[np.ndarray, float]:
+         fairness: float, decay: float = 2e-3, rounds: int = 300) -> tuple[np.ndarray, float]:
     """Weights and bias by gradient descent with momentum and per-weight step sizes.
 
     ``present`` lists each document's features.  Each of ``pairs`` has the features
