@@ -212,14 +212,15 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_rows: i
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
 
+    # These sides grow with the documents, so they are never broadcast.
     keys = (
-        signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        signed.join(classes.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
         .select("doc_id", F.explode("keys").alias("key"))
     )
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last")
-    stars = materialized(spark, keys.join(hubs.select("key", "hub"), "key").where("doc_id != hub").select("hub", "doc_id").distinct(), "stars")
+    stars = materialized(spark, keys.join(hubs.select("key", "hub").hint("merge"), "key").where("doc_id != hub").select("hub", "doc_id").distinct(), "stars")
     members = stars.select("doc_id").union(stars.select("hub")).distinct()
-    sets = materialized(spark, _set_rows(docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), n), "shingle-sets")
+    sets = materialized(spark, _set_rows(docs.join(members.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), n), "shingle-sets")
 
     dealt = _dealt(stars, block_rows)
     every = F.lit(1).alias("searches")
