@@ -69,7 +69,7 @@ class ToxicityModel:
         words = _words(text)
         if len(self._hits) > CACHED_WORDS:
             self._hits.clear()
-        for word in words - self._hits.keys():
+        for word in [word for word in words if word not in self._hits]:
             self._hits[word] = tuple(f for f in word_features(word) if f in self.weights)
         found = {feature for word in words for feature in self._hits[word]}
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[f] for f in sorted(found)), -30, 30))))
