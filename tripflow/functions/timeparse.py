@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 # Exact text layout of a trip time: ASCII digits, one space, nothing around it.
 # Year 0000 is rejected: it is no year of the common era, and clients such as
 # Python's datetime cannot hold it.
-WALLCLOCK_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALLCLOCK_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_wallclock(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.sources.datasets import TRIP_TABLES
-from tripflow.sources.ingest import ingest_filed_rows, ingest_month
+from tripflow.sources.ingest import ingest_filed_parts, ingest_month
 from tripflow.sources.lake import dataset_root, read_history, read_months
 from tripflow.sources.tables import table
 from tripflow.plans.workspace import fresh_dir
@@ -48,13 +48,12 @@ def stored_rows(spark: SparkSession, lake_root: str, datasets) -> DataFrame:
 
 
 def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every month of the four datasets, one write per table, and
+    """Ingest every month of the four datasets, one write per dataset, and
     report the rows stored per dataset and file month."""
     lake = fresh_dir(spark, "lake")
     for dataset, names in TRIP_TABLES.items():
-        for name in names:
-            fmt = "csv" if name == "yellow_text_trips" else "parquet"
-            ingest_filed_rows(table(spark, tables_dir, name), lake, dataset, fmt)
+        parts = [(table(spark, tables_dir, name), "csv" if name == "yellow_text_trips" else "parquet") for name in names]
+        ingest_filed_parts(parts, lake, dataset)
     return stored_rows(spark, lake, TRIP_TABLES)
 
 

@@ -44,8 +44,10 @@ DEDUPE_TRIPS_SQL = "SELECT DISTINCT * FROM yellow_trips"
 
 
 def sample_trips_by_month(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """A reproducible 1 % sample of the stored yellow rows, each copy drawn on its own."""
-    return quality.sample_stored_rows(spark, f"{tables_dir.rstrip('/')}/yellow_trips.parquet", fraction, seed)
+    """A reproducible 1 % sample of the yellow rows, each copy drawn on its own.
+
+    Draws depend on the rows alone, so the sample survives a rewrite of the table's files."""
+    return quality.sample_rows(table(spark, tables_dir, "yellow_trips"), fraction, seed)
 
 
 def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:

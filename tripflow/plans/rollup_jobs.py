@@ -20,10 +20,11 @@ from tripflow.functions.timeparse import parse_wallclock
 from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
 from tripflow.sources.conform import yellow_history
-from tripflow.sources.datasets import FHVHV, GREEN, YELLOW, DatasetSpec, rollup_schema
-from tripflow.sources.ingest import ingest_filed_rows
+from tripflow.sources.datasets import FHVHV, GREEN, YELLOW, DatasetSpec, rollup_schema, trip_schema
+from tripflow.sources.ingest import ingest_filed_parts, ingest_filed_rows
 from tripflow.sources.lake import (
     check_periods,
+    clear_partition,
     dataset_root,
     list_months,
     read_history,
@@ -58,14 +59,15 @@ def run_monthly_rollup(
     ``lake_root`` holds ``<dataset>/year=Y/month=M`` partitions; ``out_root`` is
     the published rollup table.  All three arguments are required and are
     checked before anything is read.  Only the requested months are read,
-    only their partitions are replaced, and strays are never published.
+    only their partitions are replaced, and strays are never published.  A month
+    that has nothing else gets an empty partition, so it counts as published.
     Returns the stray counts per requested file month (a small DataFrame,
     one row per month).
     """
     if not lake_root or not out_root:
         raise ValueError("lake_root and out_root are required")
     months = check_periods(periods)
-    trips = read_months(spark, dataset_root(lake_root, spec.name), months, schema=spec.declared)
+    trips = read_months(spark, dataset_root(lake_root, spec.name), months, schema=trip_schema(spec))
     replace_partitions(rollup.published_rollup(trips, spec), out_root)
     # The stray report is its own aggregate rather than metrics observed
     # during the write: accumulated metrics can count twice when lost shuffle
@@ -78,6 +80,8 @@ def run_monthly_rollup(
     rows = []
     for y, m in months:
         r = found.get((y, m))
+        if r is None or r.rows == r.strays:
+            clear_partition(spark, out_root, y, m, rollup_schema(spec))
         rows.append((y, m, r.rows, r.null_pickup, r.earlier, r.later, r.strays) if r else (y, m, 0, 0, 0, 0, 0))
     return spark.createDataFrame(rows, STRAY_COUNTS_SCHEMA)
 
@@ -118,9 +122,10 @@ def backfill_rollup(
 def stage_yellow_lake(spark: SparkSession, tables_dir: str, with_text_era: bool = False) -> str:
     """A fresh lake holding every yellow file month of the table folder."""
     lake = fresh_dir(spark, "lake")
-    ingest_filed_rows(table(spark, tables_dir, "yellow_trips"), lake, "yellow")
+    parts = [(table(spark, tables_dir, "yellow_trips"), "parquet")]
     if with_text_era:
-        ingest_filed_rows(table(spark, tables_dir, "yellow_text_trips"), lake, "yellow", "csv")
+        parts.append((table(spark, tables_dir, "yellow_text_trips"), "csv"))
+    ingest_filed_parts(parts, lake, "yellow")
     return lake
 
 

@@ -63,13 +63,16 @@ def convert_columns(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
 
 
 def to_declared(df: DataFrame, declared: T.StructType = YELLOW_DECLARED) -> DataFrame:
-    """Project ``df`` onto the declared columns with their declared types."""
-    present = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in declared.fields if f.name not in present]
+    """Project ``df`` onto the declared columns with their declared types.
+
+    Names match without regard to case, as files differ in it.
+    """
+    present = {f.name.lower(): f.dataType for f in df.schema.fields}
+    missing = [f.name for f in declared.fields if f.name.lower() not in present]
     if missing:
         raise ValueError(f"trip rows lack declared columns {missing}")
     return df.select(
-        *[convert(F.col(f.name), present[f.name], f.dataType).alias(f.name) for f in declared.fields]
+        *[convert(F.col(f.name), present[f.name.lower()], f.dataType).alias(f.name) for f in declared.fields]
     )
 
 

@@ -166,6 +166,19 @@ def rollup_schema(ds: DatasetSpec) -> T.StructType:
     return T.StructType(fields)
 
 
+def trip_schema(ds: DatasetSpec) -> T.StructType:
+    """Declared types of the trip columns that a dataset's rollup uses."""
+    if ds.declared is not None:
+        return ds.declared
+    times, zones = (ds.pickup, ds.dropoff), (ds.pickup_zone, ds.dropoff_zone)
+    numbers = [*(column for _, column in ds.averages), *filter(None, (ds.tip, ds.fare))]
+    return T.StructType(
+        [T.StructField(name, T.TimestampNTZType()) for name in times]
+        + [T.StructField(name, T.IntegerType()) for name in zones]
+        + [T.StructField(name, T.DoubleType()) for name in numbers]
+    )
+
+
 def spec(name: str) -> DatasetSpec:
     """The spec of dataset ``name`` (yellow, green, fhv or fhvhv)."""
     try:

@@ -109,6 +109,16 @@ def _union_settling_types(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def ingest_filed_parts(parts: list[tuple[DataFrame, str]], lake_root: str, dataset: str) -> None:
+    """:func:`ingest_filed_rows` for several (rows, file format) tables of one dataset.
+
+    All are stored in one write, so a month that more than one of them holds keeps
+    the rows of each.
+    """
+    rows = [conform_text_yellow(r) if fmt == "csv" and dataset == "yellow" else r for r, fmt in parts]
+    write_file_months(_union_settling_types(rows), dataset_root(lake_root, dataset))
+
+
 def ingest_listed_files(
     spark: SparkSession, listing: Iterable[dict], lake_root: str, dataset: str
 ) -> list[tuple[int, int]]:

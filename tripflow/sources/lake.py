@@ -10,11 +10,13 @@ rerun of one month never touches another.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.sources.conform import to_declared
 from tripflow.sources.datasets import ROLLUP_SCHEMA
 
 Period = tuple[int, int]
@@ -105,6 +107,12 @@ def replace_partitions(
     )
 
 
+def clear_partition(spark: SparkSession, root: str, year: int, month: int, schema: T.StructType) -> None:
+    """Replace one month of a year/month partitioned table by no rows."""
+    data = T.StructType([f for f in schema.fields if f.name not in ("year", "month")])
+    spark.createDataFrame([], data).write.mode("overwrite").parquet(partition_dir(root, year, month))
+
+
 def write_file_months(df: DataFrame, root: str, rebalance: bool = True) -> None:
     """Store trip rows in the partitions of their file month (``src_year``/``src_month``)."""
     replace_partitions(
@@ -125,8 +133,8 @@ def read_months(
     Only the requested directories are listed and read.  A requested month
     that is absent raises ``FileNotFoundError`` instead of giving an empty
     result.  With ``schema`` (data columns, without the period) only those
-    columns are read with those types, which lets months whose other columns
-    drifted be read together.  The period comes back as ``src_year`` and
+    columns are returned, with those types: months are read with the types their
+    files have, those with equal types together, and then converted.  The period comes back as ``src_year`` and
     ``src_month`` (int).
     """
     months = check_periods(periods)
@@ -134,13 +142,19 @@ def read_months(
     absent = [d for d in dirs if not path_exists(spark, d)]
     if absent:
         raise FileNotFoundError(f"lake months absent: {absent}")
-    reader = spark.read.option("basePath", root.rstrip("/"))
-    if schema is not None:
-        data = [f for f in schema.fields if f.name not in ("src_year", "src_month", "year", "month")]
-        reader = reader.schema(
-            T.StructType(data + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
-        )
-    df = reader.parquet(*dirs)
+    if schema is None:
+        return _with_file_month(spark, root, dirs)
+    period = [T.StructField(name, T.IntegerType()) for name in ("src_year", "src_month")]
+    wanted = T.StructType([f for f in schema.fields if f.name not in ("src_year", "src_month", "year", "month")] + period)
+    alike: dict[str, list[str]] = {}
+    for d in dirs:  # reads one footer per month
+        alike.setdefault(spark.read.parquet(d).schema.json(), []).append(d)
+    parts = [to_declared(_with_file_month(spark, root, same), wanted) for same in alike.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _with_file_month(spark: SparkSession, root: str, dirs: list[str]) -> DataFrame:
+    df = spark.read.option("basePath", root.rstrip("/")).parquet(*dirs)
     return df.withColumn("src_year", F.col("year").cast("int")).withColumn(
         "src_month", F.col("month").cast("int")
     ).drop("year", "month")

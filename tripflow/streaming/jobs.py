@@ -166,10 +166,14 @@ def start_watermarked_windows(
     """Hourly pickups per zone with an event-time watermark (latest pickup
     seen less ``delay``): a window is written once the watermark passes its
     end, and a row whose window ended before the previous micro-batch's
-    watermark is dropped as too late.  State holds only windows still open."""
+    watermark is dropped as too late.  State holds only windows still open.
+    Pickups dated after their file month are wrong or filed early; they are left
+    out, because one of them would close all windows up to its own time."""
     rows = trip_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    pickup = F.col(YELLOW.pickup)
+    in_time = month_index(F.year(pickup), F.month(pickup)) <= month_index(F.col("src_year"), F.col("src_month"))
     counts = (
-        rows.filter(F.col(YELLOW.pickup).isNotNull())
+        rows.filter(in_time)
         .withColumn("event_time", event_time(F.col(YELLOW.pickup)))
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", width).alias("w"), "PULocationID")
