@@ -6,9 +6,10 @@ a threshold.  Three steps find every link without comparing all pairs:
 1. Documents with equal sets are one class; only its smallest id goes on.
 2. *Blocking.*  Sets that similar differ in at most k elements, where k follows
    from their size.  All possible n-grams are dealt into more than k cells, so two
-   linked documents agree completely in at least one of them.  Documents that
-   agree in a cell form a star around the smallest id among them.  A passage that
-   many documents share fills no cell on its own and so brings nobody together.
+   linked documents agree completely in at least one of their k + 1 fullest cells.
+   Documents that agree in a cell form a star around the smallest id among them.
+   A passage that many documents share rarely fills a cell on its own, so it brings
+   few of them together.
 3. *T-occurrence search* within a star (:func:`links_in_block`): n-grams lead to
    the list of documents holding them, and partners are those that occur on
    enough of a document's lists.  Following DivideSkip, short lists are merged
@@ -29,15 +30,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
 from tripflow.plans.workspace import materialized
 
 BLOCK_ROWS = 1_000
-#: Sizes from one power of this ratio to the next are compared in the same cells.
-SIZE_RATIO = 1.5
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 SHIFT = np.uint64(32)
 
@@ -66,33 +65,32 @@ def shingle_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(total)
 
 
-def _differences(size: float, percent: int) -> int:
-    """Most elements in which two linked sets of up to ``size`` elements can differ."""
-    return int(2 * size * (100 - percent) / (100 + percent) + 1e-9)
-
-
 def cell_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which linked sets that are not equal share at least one.
 
-    A set is keyed with its own size class and, if it may have partners in the next
-    one, with that too.  ``spare`` cells more than k + 1 make up for cells that are
-    empty in both sets.  Sets with more empty cells than that are rare; these also
-    use the ``|x| - t|x| + 1`` smallest n-grams, of which linked sets share one.
+    Sets are compared in the size class (powers of two) of the larger one, so a set
+    is keyed for each class that its partners may lie in.  It differs from any of
+    them in at most k elements, hence in at most k cells.  If either set fills more
+    than k cells, the k + 1 foremost cells of both have one in common, in any order
+    that depends on the cells alone.  Full cells go first, as they tell texts apart
+    best.  Sets that fill no more than k cells are rare; these also use the
+    ``|x| - t|x| + 1`` smallest n-grams, of which linked sets share one.
     """
     size, keys = len(shingles), []
-    level = int(np.log(size) / np.log(SIZE_RATIO) + 1e-9) if size else 0
-    for step in (level, level + 1):
-        low, high = SIZE_RATIO**step, SIZE_RATIO ** (step + 1)
-        k = _differences(high, percent)
-        if not size or k == 0 or size < low * percent / 100 - 1e-6:
+    largest = size * 100 // percent
+    for step in range(size.bit_length() - 1, largest.bit_length()) if size else ():
+        high = 2 ** (step + 1) - 1
+        k = (size + min(largest, high)) * (100 - percent) // (100 + percent)
+        if k == 0:
             continue
-        spare = 1 + k // 32
-        cells = k + 1 + spare
-        cell = ((shingles >> SHIFT) * np.uint64(cells)) >> SHIFT
+        most = 2 * high * (100 - percent) // (100 + percent)
+        cell = ((shingles >> SHIFT) * np.uint64(most + 2 + most // 8)) >> SHIFT
         starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
         tag = _scramble(np.full(1, step, np.uint64))
-        keys.append(_scramble(np.add.reduceat(_scramble(shingles), starts) + _scramble(cell[starts] + tag)))
-        if cells - len(starts) > spare:
+        found = _scramble(np.add.reduceat(_scramble(shingles), starts) + _scramble(cell[starts] + tag))
+        filled = np.diff(starts, append=size)
+        keys.append(found[np.lexsort((found, -filled))[: k + 1]])
+        if len(starts) <= k:
             keys.append(_scramble(shingles[: size - -(-size * percent // 100) + 1] + tag))
     return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.empty(0, np.int64)
 
@@ -180,6 +178,51 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>")
 
 
+def _cells_of(signed: DataFrame) -> DataFrame:
+    """The cell keys of the documents, combined within each batch: key, doc_id, first, more.
+
+    Of documents with equal sets only the first one's keys go on.  ``first`` marks
+    the smallest id of a batch for a key, ``more`` that others share it there.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = batch.select(["n_shingles", "sum_a", "sum_b", "doc_id"]).to_pandas().sort_values("doc_id")
+            rows = batch.take(pa.array(seen.drop_duplicates(["n_shingles", "sum_a", "sum_b"]).index.to_numpy()))
+            lists = rows.column("keys")
+            keys, ids = lists.flatten().to_numpy(), np.repeat(rows.column("doc_id").to_numpy(), lists.value_lengths().to_numpy())
+            order = np.argsort(keys, kind="stable")
+            keys, ids = keys[order], ids[order]
+            first = np.ones(len(keys), bool)
+            first[1:] = keys[1:] != keys[:-1]
+            more = first & ~np.append(first[1:], True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, ids, first, more)], ["key", "doc_id", "first", "more"])
+
+    return signed.select("doc_id", "n_shingles", "sum_a", "sum_b", "keys").where("n_shingles > 0").mapInArrow(
+        combine, "key long, doc_id long, first boolean, more boolean"
+    )
+
+
+def _stars(signed: DataFrame) -> DataFrame:
+    """(hub, doc_id): documents that share a cell with the smallest id among its holders.
+
+    Each batch sends one row for a key, so a cell that a third of all documents
+    share stays small where its key is settled; only the members of shared cells
+    are looked up a second time.
+    """
+    spark, cells = signed.sparkSession, _cells_of(signed)
+    holders = Window.partitionBy("key")
+    shared = (
+        cells.where("first")
+        .select("key", "doc_id", F.min("doc_id").over(holders).alias("hub"), (F.max("more").over(holders) | (F.count("*").over(holders) > 1)).alias("shared"))
+        .where("shared").drop("shared")
+    )
+    shared = materialized(spark, shared, "shared-cells")
+    # Both sides grow with the documents, so neither is ever broadcast.
+    others = cells.where("NOT first").select("key", "doc_id").join(shared.select("key", "hub").distinct().hint("merge"), "key")
+    return shared.select("hub", "doc_id").union(others.select("hub", "doc_id")).where("doc_id != hub").distinct()
+
+
 def _search(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links found in blocks of (hub, part, doc_id, searches)."""
 
@@ -212,13 +255,18 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_rows: i
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
 
+    # Equal sets share all cells, so each class can be stood for by its first member.
     # These sides grow with the documents, so they are never broadcast.
-    keys = (
-        signed.join(classes.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
-        .select("doc_id", F.explode("keys").alias("key"))
+    first_ids = signed.select("doc_id", *same).join(classes.hint("merge"), same).groupBy("doc_id").agg(F.min("first_id").alias("first_id"))
+    named = materialized(spark, first_ids, "first-ids")
+    stars = (
+        _stars(signed)
+        .join(named.hint("merge"), "doc_id").select("hub", F.col("first_id").alias("member"))
+        .join(named.withColumnRenamed("doc_id", "hub").hint("merge"), "hub")
+        .select(F.col("first_id").alias("hub"), F.col("member").alias("doc_id"))
+        .where("hub != doc_id").distinct()
     )
-    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last")
-    stars = materialized(spark, keys.join(hubs.select("key", "hub").hint("merge"), "key").where("doc_id != hub").select("hub", "doc_id").distinct(), "stars")
+    stars = materialized(spark, stars, "stars")
     members = stars.select("doc_id").union(stars.select("hub")).distinct()
     sets = materialized(spark, _set_rows(docs.join(members.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), n), "shingle-sets")
 
