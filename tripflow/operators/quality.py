@@ -49,14 +49,16 @@ def write_checked(trips: DataFrame, root: str, spec: DatasetSpec = YELLOW) -> No
     """Write checked trips once, partitioned by rule: ``rule=ok`` is the clean
     table and every other partition the quarantine with its reason.
 
-    One scan and one write serve both tables; rebalancing on the rule lets
-    adaptive execution split the large ``ok`` partition into files of the
-    advisory size.  ``root`` must not exist yet: every check run writes a new
+    One write serves both tables.  Good rows, nearly all of them, are written by
+    the task that read them; only the quarantine is shuffled, to keep its files
+    few.  ``root`` must not exist yet: every check run writes a new
     table, and nothing already there is replaced.
     """
+    checked = check(trips, spec)
+    broken = checked.filter(F.col("rule") != OK).hint("rebalance", "rule")
     (
-        check(trips, spec)
-        .hint("rebalance", "rule")
+        checked.filter(F.col("rule") == OK)
+        .union(broken)
         .write.mode("errorifexists")
         .partitionBy("rule")
         .parquet(root)

@@ -83,6 +83,22 @@ def published_rollup(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
     return hourly_routes(non_stray(trips, spec), spec)
 
 
+def trip_counts(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
+    """The rollup keys of each non-stray trip with its ``qty``: 1 if it has a drop-off, else 0.
+
+    Summed to any grain coarser than the rollup this equals the rollup's ``qty``,
+    without grouping by hour and route first, which combines few rows.
+    """
+    kept = non_stray(trips, spec)
+    parts = calendar_parts(pickup_time(kept, spec))
+    return kept.select(
+        *[parts[k].alias(k) for k in CALENDAR_KEYS],
+        F.col(spec.pickup_zone).try_cast("int").alias("PULocationID"),
+        F.col(spec.dropoff_zone).try_cast("int").alias("DOLocationID"),
+        dropoff_time(kept, spec).isNotNull().cast("long").alias("qty"),
+    )
+
+
 def stray_counts(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
     """Per file month: rows, NULL pickups, pickups before and after the file
     month, and their total ``strays`` -- the rows a rollup must not publish."""

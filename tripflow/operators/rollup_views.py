@@ -5,6 +5,9 @@ denominator), so these views carry trip counts and row counts, never
 re-averaged means.  Every view is one aggregate over the rollup; where a
 window is used its partitions are bounded by the number of zones or routes
 of one month, not by the number of trips.
+
+Views that only sum ``qty`` also take :func:`tripflow.operators.rollup.trip_counts`,
+which saves the rollup's own shuffle when no rollup table exists yet.
 """
 
 from __future__ import annotations
@@ -111,22 +114,28 @@ def hourly_zero_fill(rollup: DataFrame, first_hour, last_hour) -> DataFrame:
     """A complete hourly series per pickup zone from ``first_hour`` to
     ``last_hour`` (inclusive hour starts), with 0 where the rollup has no row.
 
-    The series is generated per zone with ``sequence`` (no cross join), given
-    zero trips, and unioned with the zone-hour sums; one aggregate then adds
-    them up, so a single hash shuffle replaces a sort-merge join.
+    Trips are first summed per zone and hour.  One row of each zone then brings
+    the whole series with zero trips along, and a last sum adds them up, so the
+    trips are read once and nothing is joined.  A window partition holds at most
+    the hours of the history.
     """
     first, last = wallclock_literal(first_hour), wallclock_literal(last_hour)
     hour_start = F.make_timestamp_ntz("year", "month", "day", "hour", F.lit(0), F.lit(0))
     known = rollup.filter(F.col("PULocationID").isNotNull())
-    sums = known.select(hour_start.alias("hour_start"), "PULocationID", F.col("qty").alias("trips")).filter(
-        F.col("hour_start").between(first, last)
+    sums = known.groupBy(hour_start.alias("hour_start"), "PULocationID").agg(F.sum("qty").alias("trips"))
+    own = F.array(F.struct("hour_start", "trips"))
+    zeros = F.transform(
+        F.sequence(first, last, F.expr("INTERVAL 1 HOUR")),
+        lambda hour: F.struct(hour.alias("hour_start"), F.lit(0).cast("long").alias("trips")),
     )
-    series = known.select("PULocationID").distinct().select(
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
-        "PULocationID",
-        F.lit(0).cast("long").alias("trips"),
+    nth = F.row_number().over(Window.partitionBy("PULocationID").orderBy("hour_start"))
+    return (
+        sums.withColumn("_nth", nth)
+        .select("PULocationID", F.inline(F.when(F.col("_nth") == 1, F.concat(own, zeros)).otherwise(own)))
+        .filter(F.col("hour_start").between(first, last))
+        .groupBy("hour_start", "PULocationID")
+        .agg(F.sum("trips").alias("trips"))
     )
-    return series.unionByName(sums).groupBy("hour_start", "PULocationID").agg(F.sum("trips").alias("trips"))
 
 
 def zone_share_of_month(rollup: DataFrame) -> DataFrame:
@@ -148,7 +157,8 @@ def zone_month_over_month(rollup: DataFrame) -> DataFrame:
     zones had, and NULL when no zone had that month.  The previous month is
     found with ``lag`` over each zone's months (a window bounded by the
     months of history); which months exist at all is a small per-month
-    aggregate of the same zone totals, broadcast to the join.
+    aggregate of the same zone totals, broadcast to the join; it sums their trips
+    too, so both sides share one shuffle of the trips.
     """
     monthly = (
         rollup.filter(F.col("PULocationID").isNotNull())
@@ -160,10 +170,10 @@ def zone_month_over_month(rollup: DataFrame) -> DataFrame:
     lagged = monthly.withColumns(
         {"_prev_idx": F.lag("idx").over(by_zone), "_prev_trips": F.lag("trips").over(by_zone)}
     )
-    months = monthly.groupBy((F.col("idx") + 1).alias("idx")).agg(F.lit(True).alias("seen"))
+    months = monthly.groupBy((F.col("idx") + 1).alias("idx")).agg(F.sum("trips").alias("_all_trips"))
     joined = lagged.join(F.broadcast(months), "idx", "left")
     prev_trips = F.when(F.col("_prev_idx") == F.col("idx") - 1, F.col("_prev_trips")).when(
-        F.col("seen"), F.lit(0).cast("long")
+        F.col("_all_trips").isNotNull(), F.lit(0).cast("long")
     )
     return joined.select(
         "PULocationID", "year", "month", "trips",

@@ -11,8 +11,9 @@ months in any order or twice gives the same table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +22,7 @@ from tripflow.operators import rollup
 from tripflow.plans.workspace import fresh_dir
 from tripflow.sources.conform import yellow_history
 from tripflow.sources.datasets import FHVHV, GREEN, YELLOW, DatasetSpec, rollup_schema, trip_schema
-from tripflow.sources.ingest import ingest_filed_parts, ingest_filed_rows
+from tripflow.sources.ingest import ingest_filed_rows
 from tripflow.sources.lake import (
     check_periods,
     clear_partition,
@@ -68,6 +69,15 @@ def run_monthly_rollup(
         raise ValueError("lake_root and out_root are required")
     months = check_periods(periods)
     trips = read_months(spark, dataset_root(lake_root, spec.name), months, schema=trip_schema(spec))
+    return publish_months(trips, out_root, months, spec)
+
+
+def publish_months(trips: DataFrame, out_root: str, months: Iterable[Sequence[int]], spec: DatasetSpec = YELLOW) -> DataFrame:
+    """:func:`run_monthly_rollup` for trips at hand that carry their file month.
+
+    ``months`` names the file months that ``trips`` may hold.
+    """
+    spark = trips.sparkSession
     replace_partitions(rollup.published_rollup(trips, spec), out_root)
     # The stray report is its own aggregate rather than metrics observed
     # during the write: accumulated metrics can count twice when lost shuffle
@@ -78,7 +88,7 @@ def run_monthly_rollup(
         for r in rollup.stray_counts(trips.select(spec.pickup, "src_year", "src_month"), spec).collect()
     }
     rows = []
-    for y, m in months:
+    for y, m in sorted(months):
         r = found.get((y, m))
         if r is None or r.rows == r.strays:
             clear_partition(spark, out_root, y, m, rollup_schema(spec))
@@ -119,48 +129,34 @@ def backfill_rollup(
     return run_monthly_rollup(spark, lake_root, out_root, todo, spec)
 
 
-def stage_yellow_lake(spark: SparkSession, tables_dir: str, with_text_era: bool = False) -> str:
-    """A fresh lake holding every yellow file month of the table folder."""
-    lake = fresh_dir(spark, "lake")
-    parts = [(table(spark, tables_dir, "yellow_trips"), "parquet")]
-    if with_text_era:
-        parts.append((table(spark, tables_dir, "yellow_text_trips"), "csv"))
-    ingest_filed_parts(parts, lake, "yellow")
-    return lake
-
-
 def file_months(df: DataFrame) -> list[tuple[int, int]]:
     """Distinct file months of a trip table (one small row per month)."""
-    return [(r.src_year, r.src_month) for r in df.select("src_year", "src_month").distinct().collect()]
+    return [(r.src_year, r.src_month) for r in df.select("src_year", "src_month").dropna().distinct().collect()]
+
+
+def _published_from(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
+    """Publish every file month of ``trips`` to a new rollup table and read it back."""
+    out = fresh_dir(trips.sparkSession, "rollup")
+    publish_months(trips, out, file_months(trips), spec)
+    return read_history(trips.sparkSession, out, rollup_schema(spec))
 
 
 def monthly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the rollup of every yellow file month and read the table back."""
-    lake = stage_yellow_lake(spark, tables_dir)
-    out = fresh_dir(spark, "rollup")
-    run_monthly_rollup(spark, lake, out, list_months(spark, dataset_root(lake, "yellow")))
-    return read_history(spark, out)
+    return _published_from(table(spark, tables_dir, "yellow_trips"))
 
 
 def green_monthly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the hourly route rollup of every green file month, strays left
     out as for yellow, and read the table back."""
-    lake = fresh_dir(spark, "lake")
-    ingest_filed_rows(table(spark, tables_dir, "green_trips"), lake, "green")
-    out = fresh_dir(spark, "rollup")
-    run_monthly_rollup(spark, lake, out, list_months(spark, dataset_root(lake, "green")), GREEN)
-    return read_history(spark, out, rollup_schema(GREEN))
+    return _published_from(table(spark, tables_dir, "green_trips"), GREEN)
 
 
 def fhvhv_monthly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the hourly route rollup of every high-volume for-hire file month
     (completed trips, mean miles, mean tip over base fare), strays left out,
     and read the table back with its declared schema."""
-    lake = fresh_dir(spark, "lake")
-    ingest_filed_rows(table(spark, tables_dir, "fhvhv_trips"), lake, "fhvhv")
-    out = fresh_dir(spark, "rollup")
-    run_monthly_rollup(spark, lake, out, list_months(spark, dataset_root(lake, "fhvhv")), FHVHV)
-    return read_history(spark, out, rollup_schema(FHVHV))
+    return _published_from(table(spark, tables_dir, "fhvhv_trips"), FHVHV)
 
 
 def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,16 +165,15 @@ def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the rollup for all yellow months of both eras; read the table back."""
-    lake = stage_yellow_lake(spark, tables_dir, with_text_era=True)
-    out = fresh_dir(spark, "rollup")
-    backfill_rollup(spark, lake, out)
-    return read_history(spark, out)
+    """Publish the rollup of all yellow months of both eras; read the table back."""
+    return _published_from(conform_yellow_history(spark, tables_dir))
 
 
 def scan_month(spark: SparkSession, tables_dir: str, periods: Sequence[tuple[int, int]] = ((2024, 1), (2024, 2))) -> DataFrame:
-    """Rows of the requested yellow file months, read by their lake partitions."""
-    lake = stage_yellow_lake(spark, tables_dir)
+    """Rows of the requested yellow file months, stored and read by their lake partitions."""
+    trips, lake = table(spark, tables_dir, "yellow_trips"), fresh_dir(spark, "lake")
+    wanted = [(F.col("src_year") == year) & (F.col("src_month") == month) for year, month in check_periods(periods)]
+    ingest_filed_rows(trips.where(reduce(Column.__or__, wanted)), lake, "yellow")
     return read_months(spark, dataset_root(lake, "yellow"), periods)
 
 

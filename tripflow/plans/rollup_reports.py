@@ -1,7 +1,7 @@
 """Reports over the published hourly route rollup of the yellow trips.
 
 Each report takes the rollup as published -- non-stray rows only -- and
-coarsens it.  The functions of ``(spark, tables_dir)`` derive the rollup
+coarsens it.  The functions of ``(spark, tables_dir)`` derive what they need
 from ``yellow_trips`` in the same plan; :func:`reports_from_table` shows the
 same reports over a rollup table already written by the monthly job.
 """
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tripflow.functions.calendar import month_index
 from tripflow.functions.money import safe_ratio, tip_ratio
 from tripflow.operators import rollup, rollup_views
-from tripflow.plans.rollup_jobs import PUBLISHED_ROLLUP_SQL, run_monthly_rollup, stage_yellow_lake
+from tripflow.plans.rollup_jobs import PUBLISHED_ROLLUP_SQL, file_months, publish_months
 from tripflow.plans.workspace import fresh_dir
 from tripflow.sources.datasets import YELLOW
-from tripflow.sources.lake import dataset_root, list_months, read_history, read_months
+from tripflow.sources.lake import read_history
 from tripflow.sources.tables import table
 
 
@@ -28,12 +28,17 @@ def published(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.published_rollup(table(spark, tables_dir, "yellow_trips"), YELLOW)
 
 
+def counted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each published yellow trip under its rollup keys, for reports that only sum trips."""
+    return rollup.trip_counts(table(spark, tables_dir, "yellow_trips"), YELLOW)
+
+
 _WITH_ROLLUP = f"WITH rollup AS ({PUBLISHED_ROLLUP_SQL})"
 
 
 def zone_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per pickup zone and calendar hour, over all drop-off zones."""
-    return rollup_views.zone_hourly_demand(published(spark, tables_dir))
+    return rollup_views.zone_hourly_demand(counted(spark, tables_dir))
 
 
 ZONE_HOURLY_DEMAND_SQL = f"""{_WITH_ROLLUP}
@@ -68,7 +73,7 @@ FROM rollup GROUP BY ALL
 
 def top_routes_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten busiest routes of each month."""
-    return rollup_views.top_routes(published(spark, tables_dir), 10)
+    return rollup_views.top_routes(counted(spark, tables_dir), 10)
 
 
 TOP_ROUTES_PER_MONTH_SQL = f"""{_WITH_ROLLUP},
@@ -85,7 +90,7 @@ SELECT year, month, rank, PULocationID, DOLocationID, trips FROM ranked WHERE ra
 
 def peak_hour_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pickup zone, the hour of day with most trips over the whole history."""
-    return rollup_views.peak_hour_per_zone(published(spark, tables_dir))
+    return rollup_views.peak_hour_per_zone(counted(spark, tables_dir))
 
 
 PEAK_HOUR_PER_ZONE_SQL = f"""{_WITH_ROLLUP},
@@ -103,7 +108,7 @@ SELECT PULocationID, hour AS peak_hour, trips AS peak_trips, total_trips FROM ra
 def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean trips per zone, weekday and hour, days without trips counted as zero."""
     trips = table(spark, tables_dir, "yellow_trips")
-    return rollup_views.weekday_hour_profile(rollup.published_rollup(trips, YELLOW), trips)
+    return rollup_views.weekday_hour_profile(rollup.trip_counts(trips, YELLOW), trips)
 
 
 WEEKDAY_HOUR_PROFILE_SQL = f"""{_WITH_ROLLUP},
@@ -138,7 +143,7 @@ def hourly_zero_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A complete hourly series of trips per pickup zone, zero where none."""
     trips = table(spark, tables_dir, "yellow_trips")
     first, last = covered_hours(trips)
-    return rollup_views.hourly_zero_fill(rollup.published_rollup(trips, YELLOW), first, last)
+    return rollup_views.hourly_zero_fill(rollup.trip_counts(trips, YELLOW), first, last)
 
 
 HOURLY_ZERO_FILL_SQL = f"""{_WITH_ROLLUP},
@@ -159,7 +164,7 @@ FROM hours h, zones z LEFT JOIN sums s ON s.hour_start = h.hour_start AND s.PULo
 
 def zone_share_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pickup zone's share of its month's published trips."""
-    return rollup_views.zone_share_of_month(published(spark, tables_dir))
+    return rollup_views.zone_share_of_month(counted(spark, tables_dir))
 
 
 ZONE_SHARE_OF_MONTH_SQL = f"""{_WITH_ROLLUP},
@@ -173,7 +178,7 @@ FROM zones
 
 def zone_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month change of trips per pickup zone."""
-    return rollup_views.zone_month_over_month(published(spark, tables_dir))
+    return rollup_views.zone_month_over_month(counted(spark, tables_dir))
 
 
 ZONE_MONTH_OVER_MONTH_SQL = f"""{_WITH_ROLLUP},
@@ -229,13 +234,10 @@ GROUP BY ALL
 
 
 def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the rollup from a lake, then check it against the raw lake month by month."""
-    lake = stage_yellow_lake(spark, tables_dir)
-    out = fresh_dir(spark, "rollup")
-    months = list_months(spark, dataset_root(lake, "yellow"))
-    run_monthly_rollup(spark, lake, out, months)
-    raw = read_months(spark, dataset_root(lake, "yellow"), months)
-    return rollup_views.reconcile(raw, read_history(spark, out), YELLOW)
+    """Publish the rollup of all trips, then check it against them month by month."""
+    trips, out = table(spark, tables_dir, "yellow_trips"), fresh_dir(spark, "rollup")
+    publish_months(trips, out, file_months(trips))
+    return rollup_views.reconcile(trips, read_history(spark, out), YELLOW)
 
 
 ROLLUP_RECONCILIATION_SQL = f"""{_WITH_ROLLUP},

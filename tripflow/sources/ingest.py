@@ -18,12 +18,12 @@ from tripflow.sources.conform import conform_text_yellow
 from tripflow.sources.lake import dataset_root, partition_dir, write_file_months
 
 # How monthly CSV files are read: a header line, quoted fields that may hold
-# separators and line breaks, white space kept as written.  An unquoted empty
+# separators, white space kept as written.  Fields that hold line breaks need
+# multi_line, which reads each file in one task; other files are split.  An unquoted empty
 # field is NULL and a quoted empty field is empty text; the NUL character
 # stands in as the reader's NULL marker so the two stay apart.
 CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -31,12 +31,15 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
-def read_source_file(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """Rows of one monthly file as published: Parquet as stored, CSV as text."""
+def read_source_file(spark: SparkSession, path: str, file_format: str, multi_line: bool = False) -> DataFrame:
+    """Rows of one monthly file as published: Parquet as stored, CSV as text.
+
+    ``multi_line`` is for CSV files whose quoted fields hold line breaks.
+    """
     if file_format == "parquet":
         return spark.read.parquet(path)
     if file_format == "csv":
-        return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+        return spark.read.options(**CSV_READ_OPTIONS).csv(path, multiLine=multi_line)
     raise ValueError(f"unsupported file format {file_format!r}")
 
 
@@ -71,10 +74,11 @@ def ingest_month(
 
 
 def ingest_file(
-    spark: SparkSession, path: str, file_format: str, lake_root: str, dataset: str, year: int, month: int
+    spark: SparkSession, path: str, file_format: str, lake_root: str, dataset: str, year: int, month: int,
+    multi_line: bool = False,
 ) -> str:
     """Read one published file and store it as its dataset's month in the lake."""
-    return ingest_month(read_source_file(spark, path, file_format), lake_root, dataset, year, month, file_format)
+    return ingest_month(read_source_file(spark, path, file_format, multi_line), lake_root, dataset, year, month, file_format)
 
 
 def ingest_filed_rows(rows: DataFrame, lake_root: str, dataset: str, file_format: str = "parquet") -> None:
@@ -120,7 +124,7 @@ def ingest_filed_parts(parts: list[tuple[DataFrame, str]], lake_root: str, datas
 
 
 def ingest_listed_files(
-    spark: SparkSession, listing: Iterable[dict], lake_root: str, dataset: str
+    spark: SparkSession, listing: Iterable[dict], lake_root: str, dataset: str, multi_line: bool = False
 ) -> list[tuple[int, int]]:
     """Ingest many listed files of one dataset, one job per file format.
 
@@ -134,7 +138,7 @@ def ingest_listed_files(
     months = []
     for entry in listing:
         y, m, fmt = int(entry["year"]), int(entry["month"]), entry["file_format"]
-        rows = as_lake_rows(read_source_file(spark, entry["url"], fmt), dataset, fmt)
+        rows = as_lake_rows(read_source_file(spark, entry["url"], fmt, multi_line), dataset, fmt)
         by_format.setdefault(fmt, []).append(rows.withColumns({"src_year": F.lit(y), "src_month": F.lit(m)}))
         months.append((y, m))
     for parts in by_format.values():
