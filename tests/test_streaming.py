@@ -116,3 +116,50 @@ def test_watermark_drops_rows_that_arrive_too_late(spark):
     assert got == {(day.replace(hour=10), 2), (day.replace(hour=12), 1), (day.replace(hour=14), 1)}
     dropped = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
     assert dropped == 1
+
+
+def test_landing_ingest_shares_the_lake_with_batch_jobs(spark, sf001):
+    from tripflow.sources.ingest import ingest_month
+    from tripflow.sources.lake import read_months
+
+    trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet").filter("src_year = 2024")
+    january, february = trips.filter("src_month = 1"), trips.filter("src_month = 2")
+    lake, landing, checkpoint = fresh_dir(spark, "lake"), fresh_dir(spark, "landing"), fresh_dir(spark, "checkpoint")
+    ingest_month(january, lake, "yellow", 2024, 1)
+    _land(spark, sf001, landing, [(2024, 1), (2024, 2)])
+    jobs.start_landing_ingest(spark, landing, lake, checkpoint).awaitTermination()
+    # The stored month stays, and the arrival adds to it.
+    assert_same_rows(jobs.read_landed(spark, lake).toPandas(), trips.filter("src_month < 3").union(january).toPandas())
+    assert read_months(spark, f"{lake}/yellow", [(2024, 1)]).count() == 2 * january.count()
+    # Ingesting a streamed month as a whole replaces what had arrived.
+    ingest_month(january, lake, "yellow", 2024, 1)
+    ingest_month(february, lake, "yellow", 2024, 2)
+    assert_same_rows(jobs.read_landed(spark, lake).toPandas(), trips.filter("src_month < 3").toPandas())
+
+
+def test_repeated_arrival_adds_nothing_and_other_streams_stay(spark, sf001):
+    from tripflow.sources.lake import add_arrival, list_names
+
+    march = spark.read.parquet(f"{sf001}/yellow_trips.parquet").filter("src_year = 2024 AND src_month = 3")
+    lake = fresh_dir(spark, "lake")
+    for arrival in ("a_0", "a_0", "b_0"):
+        add_arrival(march, f"{lake}/yellow", arrival)
+    assert jobs.read_landed(spark, lake).count() == 2 * march.count()
+    landing = fresh_dir(spark, "landing")
+    _land(spark, sf001, landing, [(2024, 3)])
+    jobs.start_landing_ingest(spark, landing, lake, fresh_dir(spark, "checkpoint")).awaitTermination()
+    arrivals = [n for n in list_names(spark, f"{lake}/yellow/year=2024/month=3") if n.startswith("arrival=")]
+    assert len(arrivals) == 3 and not any("None" in n for n in arrivals)
+
+
+def test_readers_skip_a_batch_whose_write_did_not_finish(spark):
+    from tripflow.streaming.changelog import ChangelogSink, compact, current
+
+    out = fresh_dir(spark, "log")
+    sink = ChangelogSink(out)
+    sink(spark.createDataFrame([(1, 10)], "k int, v int"), 0)
+    # A made-up batch as a stopped writer leaves it: files, but no marker.
+    spark.createDataFrame([(1, 99)], "k int, v int").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/log/batch_id=1")
+    assert [tuple(r) for r in current(spark, out, ["k"]).collect()] == [(1, 10)]
+    assert compact(spark, out, ["k"]) == 0

@@ -4,7 +4,8 @@ Layout: ``<root>/<dataset>/year=<Y>/month=<M>/`` with the month not padded.
 Rows carry their file month as ``src_year``/``src_month``; on disk these are
 the ``year``/``month`` partition directories.  Writes replace only the
 partitions present in the written rows (dynamic partition overwrite), so a
-rerun of one month never touches another.
+rerun of one month never touches another.  Streams add rows to a month in
+``arrival=<id>`` folders inside it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from tripflow.sources.datasets import ROLLUP_SCHEMA
 
 Period = tuple[int, int]
 
+# Folder level inside a month for rows that a stream added.
+ARRIVAL = "arrival"
+
 
 def check_periods(periods: Iterable[Sequence[int]]) -> list[Period]:
     """Validate and normalise a list of (year, month) periods, sorted and unique."""
@@ -122,6 +126,24 @@ def write_file_months(df: DataFrame, root: str, rebalance: bool = True) -> None:
     )
 
 
+def add_arrival(df: DataFrame, root: str, arrival: str) -> None:
+    """Add trip rows to their file months as one arrival; the rest of each month stays.
+
+    Writing the same arrival again replaces what it wrote before.
+    """
+    rows = df.withColumnsRenamed({"src_year": "year", "src_month": "month"}).withColumn(ARRIVAL, F.lit(arrival))
+    replace_partitions(rows, root, ("year", "month", ARRIVAL), rebalance=False)
+
+
+def _month_sources(spark: SparkSession, month_dir: str) -> list[tuple[bool, str]]:
+    """What to read for one month: (holds arrivals, path) for its own files and its arrivals."""
+    names = list_names(spark, month_dir)
+    if not any(n.startswith(f"{ARRIVAL}=") for n in names):
+        return [(False, month_dir)]
+    own = [(False, f"{month_dir}/*.parquet")] if any(n.endswith(".parquet") for n in names) else []
+    return own + [(True, f"{month_dir}/{ARRIVAL}=*")]
+
+
 def read_months(
     spark: SparkSession,
     root: str,
@@ -142,22 +164,26 @@ def read_months(
     absent = [d for d in dirs if not path_exists(spark, d)]
     if absent:
         raise FileNotFoundError(f"lake months absent: {absent}")
+    sources = [source for d in dirs for source in _month_sources(spark, d)]
+    alike: dict[tuple[bool, str], list[str]] = {}
     if schema is None:
-        return _with_file_month(spark, root, dirs)
+        for arrived, path in sources:
+            alike.setdefault((arrived, ""), []).append(path)
+        parts = [_with_file_month(spark, root, same) for same in alike.values()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     period = [T.StructField(name, T.IntegerType()) for name in ("src_year", "src_month")]
     wanted = T.StructType([f for f in schema.fields if f.name not in ("src_year", "src_month", "year", "month")] + period)
-    alike: dict[str, list[str]] = {}
-    for d in dirs:  # reads one footer per month
-        alike.setdefault(spark.read.parquet(d).schema.json(), []).append(d)
+    for arrived, path in sources:  # reads one footer per month, and one for its arrivals
+        alike.setdefault((arrived, spark.read.parquet(path).schema.json()), []).append(path)
     parts = [to_declared(_with_file_month(spark, root, same), wanted) for same in alike.values()]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _with_file_month(spark: SparkSession, root: str, dirs: list[str]) -> DataFrame:
-    df = spark.read.option("basePath", root.rstrip("/")).parquet(*dirs)
+def _with_file_month(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    df = spark.read.option("basePath", root.rstrip("/")).parquet(*paths)
     return df.withColumn("src_year", F.col("year").cast("int")).withColumn(
         "src_month", F.col("month").cast("int")
-    ).drop("year", "month")
+    ).drop("year", "month", ARRIVAL)
 
 
 def read_history(spark: SparkSession, root: str, schema: T.StructType = ROLLUP_SCHEMA) -> DataFrame:

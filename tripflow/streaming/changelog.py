@@ -64,11 +64,12 @@ def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
     return max(done) if done else None
 
 
-def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+def _newer_batches(spark: SparkSession, root: str, through: int | None) -> list[int]:
+    """Batches after snapshot ``through`` whose write committed, in order."""
     ids = []
     for name in list_names(spark, _log(root)):
         m = re.fullmatch(r"batch_id=(\d+)", name)
-        if m:
+        if m and (through is None or int(m.group(1)) > through) and path_exists(spark, f"{_log(root)}/{name}/_SUCCESS"):
             ids.append(int(m.group(1)))
     return sorted(ids)
 
@@ -80,7 +81,7 @@ def current(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     read; the folder names are listed once, so older batches cost nothing.
     """
     through = _latest_snapshot(spark, root)
-    newer = [b for b in _batch_ids(spark, root) if through is None or b > through]
+    newer = _newer_batches(spark, root, through)
     parts = []
     if newer:
         parts.append(
@@ -105,13 +106,11 @@ def compact(spark: SparkSession, root: str, keys: Sequence[str]) -> int | None:
     Returns the batch id the snapshot runs through, or None for an empty log.
     Log partitions stay in place; readers skip those the snapshot covers.
     """
-    ids = _batch_ids(spark, root)
-    if not ids:
-        return None
-    last = ids[-1]
     through = _latest_snapshot(spark, root)
-    if through is not None and through >= last:
+    newer = _newer_batches(spark, root, through)
+    if not newer:
         return through
+    last = newer[-1]
     state = current(spark, root, keys)
     state.write.mode("overwrite").parquet(f"{_snapshots(root)}/through={int(last)}")
     return int(last)

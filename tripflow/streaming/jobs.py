@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.calendar import month_index
 from tripflow.operators import rollup
-from tripflow.sources.datasets import ROLLUP_KEYS, YELLOW
+from tripflow.sources.datasets import ROLLUP_KEYS, YELLOW, YELLOW_RAW_SCHEMA
+from tripflow.sources.lake import add_arrival, dataset_root, list_months, read_months
 from tripflow.streaming.changelog import ChangelogSink, current
 from tripflow.streaming.sources import event_time, trip_stream, wallclock
 
@@ -51,28 +52,39 @@ def start_landing_ingest(
     spark: SparkSession, landing: str, lake_root: str, checkpoint: str, trigger=None, max_files_per_trigger=None,
     partitions: int | None = None
 ) -> StreamingQuery:
-    """Append arriving yellow files to the lake, partitioned by file month.
+    """Add arriving yellow files to the lake, beside what batch jobs stored there.
 
-    The file sink commits each batch through its metadata log, and the
-    checkpoint records which files were read, so every input row lands
-    exactly once across stops and restarts.  The query keeps no state;
+    A micro-batch writes its rows into its own ``arrival`` folder inside each file
+    month, so a batch repeated after a failure replaces its own rows only, and every
+    input row lands exactly once across stops and restarts.  Ingesting a month as a
+    whole later replaces its arrivals too.  The query keeps no state;
     ``partitions`` is accepted so all starters share one signature.
     """
     rows = trip_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    lake_rows = rows.withColumnRenamed("src_year", "year").withColumnRenamed("src_month", "month")
     return (
-        lake_rows.writeStream.format("parquet")
+        rows.writeStream.foreachBatch(LakeSink(dataset_root(lake_root, YELLOW.name)))
         .option("checkpointLocation", checkpoint)
-        .partitionBy("year", "month")
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start(f"{lake_root.rstrip('/')}/yellow")
+        .start()
     )
 
 
+class LakeSink:
+    """``foreachBatch`` target that adds trip rows to the file months of a lake table."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The query's id is kept in its checkpoint; it tells streams into one lake apart.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        add_arrival(batch, self.root, f"{query}_{int(batch_id)}")
+
+
 def read_landed(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The rows a landing ingest has committed, with their file month."""
-    df = spark.read.parquet(f"{lake_root.rstrip('/')}/yellow")
-    return df.withColumnRenamed("year", "src_year").withColumnRenamed("month", "src_month")
+    """All yellow rows in the lake, streamed or stored by batch jobs, with their file month."""
+    root = dataset_root(lake_root, YELLOW.name)
+    return read_months(spark, root, list_months(spark, root), schema=YELLOW_RAW_SCHEMA)
 
 
 def _start_changelog(
