@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 
-TRIP_TABLES = (
-    "yellow_trips", "yellow_text_trips", "green_trips", "fhv_trips", "fhvhv_trips",
-    "source_files", "job_runs",
-)
-
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB over views named like the tables of ``tables_dir``."""
     con = duckdb.connect()
-    for name in TRIP_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    for file in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW \"{file.stem}\" AS SELECT * FROM read_parquet('{file}')")
     return con.execute(sql).df()
 
 

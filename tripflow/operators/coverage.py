@@ -73,7 +73,7 @@ def period_coverage(spine: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _latest(order: Column) -> Column:
-    return F.max_by(F.struct("file_id", "file_format", "url", "published_at", "size_bytes"), order)
+    return F.max_by(F.struct("file_id", "file_format", "url", "published_at"), order)
 
 
 # Name of the file a source publishes for one dataset month, month zero-padded,
@@ -112,6 +112,21 @@ def file_availability(spine: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def named_file_coverage(spine: DataFrame, template: str, names: DataFrame) -> DataFrame:
+    """Every expected month with its file's ``address`` and whether ``names`` holds exactly that.
+
+    ``template`` may use {dataset}, {year} and {month}, the month as two digits.
+    """
+    address = F.lit(template)
+    for field, value in (("{dataset}", F.col("dataset")), ("{year}", F.col("year").cast("string")),
+                         ("{month}", F.lpad(F.col("month").cast("string"), 2, "0"))):
+        address = F.replace(address, F.lit(field), value)
+    found = names.select("address").distinct().withColumn("available", F.lit(True))
+    return spine.withColumn("address", address).join(found, "address", "left").select(
+        "dataset", "year", "month", "address", F.coalesce("available", F.lit(False)).alias("available")
+    )
+
+
 def current_listings(source_files: DataFrame) -> DataFrame:
     """Per dataset and data month: the number of listings and the current one
     (latest ``published_at``, ties to the larger ``file_id``)."""

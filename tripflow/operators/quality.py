@@ -157,3 +157,19 @@ def sample_rows(trips: DataFrame, fraction: float, seed: int, block: int = 1024)
     hot = blocks.withColumn("_keep", _kept_copies(F.col("_h"), lo, hi, fraction)).drop("_b")
     both = small.unionByName(hot).filter(F.col("_keep") > 0)
     return both.select(F.explode(F.array_repeat(F.lit(0), F.col("_keep"))).alias("_copy"), *cols).drop("_copy")
+
+
+def copy_count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows whose number of copies differs between two tables, with both numbers.
+
+    NULL equals NULL.  Copies are counted before the one shuffle.
+    """
+    columns = before.columns
+    sides = before.withColumns({"copies_before": F.lit(1), "copies_after": F.lit(0)}).unionByName(
+        after.withColumns({"copies_before": F.lit(0), "copies_after": F.lit(1)})
+    )
+    return (
+        sides.groupBy(*columns)
+        .agg(F.sum("copies_before").alias("copies_before"), F.sum("copies_after").alias("copies_after"))
+        .where("copies_before <> copies_after")
+    )

@@ -20,7 +20,8 @@ from tripflow.sources.tables import table
 DEFAULT_RUN_DATE = "2024-05-01"
 
 
-def _lake_tables(spark: SparkSession, tables_dir: str) -> dict[str, list[DataFrame]]:
+def lake_tables(spark: SparkSession, tables_dir: str) -> dict[str, list[DataFrame]]:
+    """The trip tables in ``tables_dir`` by the dataset whose months they hold."""
     return {ds: [table(spark, tables_dir, t) for t in names] for ds, names in TRIP_TABLES.items()}
 
 
@@ -38,7 +39,7 @@ FROM job_runs
 """
 
 # Expected data months per dataset up to 2024-03, for the DuckDB renderings.
-_SPINE_SQL = """
+EXPECTED_MONTHS_SQL = """
 firsts(dataset, fy, fm) AS (VALUES ('yellow', 2010, 11), ('green', 2013, 11), ('fhv', 2018, 12), ('fhvhv', 2019, 2)),
 spine AS (
   SELECT dataset, CAST(year(m) AS INT) AS year, CAST(month(m) AS INT) AS month
@@ -51,7 +52,7 @@ current AS (
          row_number() OVER (w ORDER BY published_at DESC, file_id DESC) AS r
   FROM source_files WINDOW w AS (PARTITION BY dataset, year, month))"""
 
-_LAKE_COUNTS_SQL = """
+LAKE_COUNTS_SQL = """
 lake AS (
   SELECT dataset, src_year AS year, src_month AS month, count(*) AS rows FROM (
     SELECT 'yellow' AS dataset, src_year, src_month FROM yellow_trips
@@ -65,11 +66,11 @@ lake AS (
 def period_coverage(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Every expected month of every dataset with its lake row count and a present flag."""
     spine = coverage.month_spine(spark, run_date)
-    return coverage.period_coverage(spine, coverage.lake_month_counts(_lake_tables(spark, tables_dir)))
+    return coverage.period_coverage(spine, coverage.lake_month_counts(lake_tables(spark, tables_dir)))
 
 
 PERIOD_COVERAGE_SQL = f"""
-WITH {_SPINE_SQL}, {_LAKE_COUNTS_SQL}
+WITH {EXPECTED_MONTHS_SQL}, {LAKE_COUNTS_SQL}
 SELECT s.dataset, s.year, s.month, CAST(coalesce(l.rows, 0) AS BIGINT) AS rows, coalesce(l.rows, 0) > 0 AS present
 FROM spine s LEFT JOIN lake l USING (dataset, year, month)
 """
@@ -82,7 +83,7 @@ def source_coverage(spark: SparkSession, tables_dir: str, run_date: str = DEFAUL
 
 
 SOURCE_COVERAGE_SQL = f"""
-WITH {_SPINE_SQL}, {_CURRENT_LISTING_SQL}
+WITH {EXPECTED_MONTHS_SQL}, {_CURRENT_LISTING_SQL}
 SELECT s.dataset, s.year, s.month, coalesce(c.listings, 0) AS listings, coalesce(c.listings, 0) > 0 AS available,
        c.file_id
 FROM spine s LEFT JOIN (SELECT * FROM current WHERE r = 1) c USING (dataset, year, month)
@@ -97,12 +98,12 @@ def backfill_ingest(spark: SparkSession, tables_dir: str, run_date: str = DEFAUL
     job; a rerun after a stop lists only the months still missing.
     """
     spine = coverage.month_spine(spark, run_date)
-    lake = coverage.lake_month_counts(_lake_tables(spark, tables_dir))
+    lake = coverage.lake_month_counts(lake_tables(spark, tables_dir))
     return coverage.pending_source_months(spine, table(spark, tables_dir, "source_files"), lake)
 
 
 BACKFILL_INGEST_SQL = f"""
-WITH {_SPINE_SQL}, {_CURRENT_LISTING_SQL}, {_LAKE_COUNTS_SQL}
+WITH {EXPECTED_MONTHS_SQL}, {_CURRENT_LISTING_SQL}, {LAKE_COUNTS_SQL}
 SELECT c.dataset, c.year, c.month, c.file_id, c.file_format, c.url
 FROM spine s JOIN (SELECT * FROM current WHERE r = 1) c USING (dataset, year, month)
 WHERE NOT EXISTS (SELECT 1 FROM lake l WHERE l.dataset = c.dataset AND l.year = c.year AND l.month = c.month)
@@ -161,7 +162,7 @@ def rollup_pending_runs(
 
 def pending_rollup_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow lake months with no successful rollup run, and their row counts."""
-    lake = coverage.lake_month_counts({"yellow": _lake_tables(spark, tables_dir)["yellow"]})
+    lake = coverage.lake_month_counts({"yellow": lake_tables(spark, tables_dir)["yellow"]})
     return coverage.pending_rollup_months(lake, table(spark, tables_dir, "job_runs"))
 
 

@@ -31,6 +31,11 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
+def source_address(template: str, dataset: str, year: int, month: int) -> str:
+    """Where a source keeps one month's file: ``template`` with {dataset}, {year} and {month} (two digits) filled in."""
+    return template.format(dataset=dataset, year=int(year), month=f"{int(month):02d}")
+
+
 def read_source_file(spark: SparkSession, path: str, file_format: str, multi_line: bool = False) -> DataFrame:
     """Rows of one monthly file as published: Parquet as stored, CSV as text.
 

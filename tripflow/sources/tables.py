@@ -3,19 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def trip_table(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
-    """The Parquet-era trip table of ``dataset`` (yellow_trips, green_trips, ...)."""
-    return table(spark, tables_dir, f"{dataset}_trips")
-
-
-def with_dataset(df: DataFrame, name: str) -> DataFrame:
-    """Tag every row with its dataset name."""
-    return df.withColumn("dataset", F.lit(name))
