@@ -192,16 +192,6 @@ def filing_lag(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.groupBy("dataset", "lag_months").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Duration bands of a trip, in seconds from pickup to drop-off.
-DURATION_BANDS = (
-    ("negative", None, 0),
-    ("zero", 0, 0),
-    ("under_1h", 0, 3600),
-    ("1h_to_1d", 3600, 86400),
-    ("over_1d", 86400, None),
-)
-
-
 def duration_band(pickup: Column, dropoff: Column) -> Column:
     """The duration band of a trip; ``missing`` when either time is NULL."""
     us = micros_between(pickup, dropoff)
