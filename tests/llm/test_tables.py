@@ -62,6 +62,26 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent, block_rows):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_groups_stay_whole_when_batches_change_between_jobs(spark, monkeypatch):
+    setting, store = "spark.sql.execution.arrow.maxRecordsPerBatch", jaccard_join.materialized
+    usual = spark.conf.get(setting)
+
+    def stored(session, df, name):
+        table = store(session, df, name)
+        if name == "shared-cells":
+            session.conf.set(setting, "1")
+        return table
+
+    monkeypatch.setattr(jaccard_join, "materialized", stored)
+    words = [f"w{n}" for n in range(100)]
+    texts = [" ".join([*words, f"end{n}"]) for n in range(12)]
+    try:
+        got = jaccard_join.similar_groups(documents(spark, texts).coalesce(1)).collect()
+    finally:
+        spark.conf.set(setting, usual)
+    assert {row.component_id for row in got} == {0}
+
+
 def test_no_documents_no_groups(spark):
     assert jaccard_join.similar_groups(no_documents(spark)).isEmpty()
 

@@ -208,9 +208,11 @@ def _stars(signed: DataFrame) -> DataFrame:
 
     Each batch sends one row for a key, so a cell that a third of all documents
     share stays small where its key is settled; only the members of shared cells
-    are looked up a second time.
+    are looked up a second time.  The rows are stored first: another run could cut
+    the documents into other batches, and ``first`` would mark other rows.
     """
-    spark, cells = signed.sparkSession, _cells_of(signed)
+    spark = signed.sparkSession
+    cells = materialized(spark, _cells_of(signed), "cells")
     holders = Window.partitionBy("key")
     shared = (
         cells.where("first")
