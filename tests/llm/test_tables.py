@@ -141,3 +141,34 @@ def test_neighbours_are_found_and_ranked_exactly(spark, lengths):
         assert np.allclose(found.score, exact[found.vec_id])
     assert hits >= 0.9 * 300
     assert neighbours.nearest(rows.where("false"), F.col("vec_id") % 20 == 0).isEmpty()
+
+
+def _neighbours_and_recall(spark, vectors, k, **options):
+    """Found rows per query, and the share of the true neighbours among them."""
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(rows, F.col("vec_id") % 10 == 0, k=k, **options).toPandas()
+    hits, queries = 0, range(0, len(vectors), 10)
+    for query in queries:
+        exact = vectors @ vectors[query]
+        exact[query] = -np.inf
+        hits += len(set(np.argsort(-exact)[:k]) & set(got.vec_id[got.query_id == query]))
+    return [int((got.query_id == query).sum()) for query in queries], hits / (k * len(queries))
+
+
+def test_small_tables_give_all_candidates(spark):
+    vectors = np.random.default_rng(1).normal(size=(15, 16))
+    assert _neighbours_and_recall(spark, vectors, 14) == ([14, 14], 1.0)
+
+
+def test_one_long_vector_hides_no_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 16))
+    vectors[5] *= 1_000
+    found, recall = _neighbours_and_recall(spark, vectors, 10, block_rows=150)
+    assert set(found) == {10} and recall >= 0.9
+
+
+def test_queries_far_from_all_vectors_are_completed(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 16)) * 0.01 + np.eye(16)[0]
+    vectors[::100] *= -1
+    found, _ = _neighbours_and_recall(spark, vectors, 10, block_rows=150)
+    assert set(found) == {10}

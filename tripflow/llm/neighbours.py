@@ -8,22 +8,32 @@ it finds there is ranked by exact inner products.
 
 The largest inner product is turned into the smallest angle by one more
 coordinate that brings all vectors to the same length; it is left out where they
-have the same length already.  Cells are dealt into blocks of bounded size, on
-both sides, so neither a popular cell nor many equal vectors overload a task.
+have the same length already.  Vectors are hashed in bands of similar length, as
+one much longer vector would push all others towards the added coordinate.  Cells
+are dealt into blocks of bounded size, on both sides, so neither a popular cell
+nor many equal vectors overload a task.
+
+Bands of few vectors are compared in full, and so are queries whose cells held
+fewer vectors than asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.plans.workspace import materialized
+
 TABLES = 6
 PROBES = 0.25
 BLOCK_ROWS = 20_000
+#: Bands of up to this share of a block are compared in full.
+WHOLE = 0.05
 RESULT = "query_id long, vec_id long, score double"
 
 
@@ -78,55 +88,31 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return clean.withColumn("width", F.size("embedding"))
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, probes: float = PROBES, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The ``k`` nearest found for each query among all other vectors.
+@dataclass(frozen=True)
+class Band:
+    """Vectors of similar length: the shortest and longest length, and their number."""
 
-    ``vectors`` has vec_id and embedding; ``is_query`` is a condition on its rows.
-    ``probes`` is the share of cells that a query looks into per table.  Returns
-    query_id, rank (from 1), vec_id and score, the inner product in double
-    precision.  Vectors that are NULL, zero, of another length than most, or hold
-    NULL or a non-finite number take no part.  With few candidates a query gets
-    fewer rows.  An empty table gives an empty result.
-    """
-    clean = usable_vectors(vectors)
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda acc, x: acc + x * x))
-    shape = clean.groupBy("width").agg(F.count("*").alias("n"), F.max(norm).alias("most"), F.min(norm).alias("least")).orderBy(F.desc("n"), "width").first()
-    if shape is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dims, longest, level = shape["width"], shape["most"], shape["least"] < shape["most"] * (1 - 1e-6)
-    width = 1 << (dims + level - 1).bit_length()
-    cells = 2 * width
-    looked = max(1, round(probes * cells))
-    blocks = max(1, min(cells, shape["n"] // block_rows))  # cells per table are dealt over so many blocks
-    rows = clean.where(F.col("width") == dims).withColumn("asks", F.coalesce(is_query, F.lit(False)))
+    least: float
+    most: float
+    count: int
 
-    def turned(matrix: np.ndarray, query: bool) -> np.ndarray:
-        wide = np.zeros((len(matrix), width))
-        wide[:, :dims] = matrix / (np.linalg.norm(matrix, axis=1, keepdims=True) if query else longest)
-        if level and not query:
-            wide[:, dims] = np.sqrt(np.maximum(0, 1 - (wide[:, :dims] ** 2).sum(axis=1)))
-        return wide
 
-    def hashed(query: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 2048):
-                    part = batch.slice(at, 2048)
-                    wide = turned(_matrix(part.column("embedding"), dims), query)
-                    for table in range(tables):
-                        axes = nearest_axes(wide, table, looked if query else 1)
-                        for block in range(blocks):
-                            own = [row[row % blocks == block].tolist() for row in axes]
-                            take = pa.array([i for i, row in enumerate(own) if row], pa.int64())
-                            yield pa.RecordBatch.from_arrays(
-                                [part.column("vec_id").take(take), part.column("embedding").take(take),
-                                 pa.array([row for row in own if row], pa.list_(pa.int32())), pa.array([table * blocks + block] * len(take), pa.int32())],
-                                ["vec_id", "embedding", "cells", "block"])
-        return run
+def length_bands(steps: list[Band]) -> list[Band]:
+    """Join narrow steps of length, longest first, into bands in which no vector is twice as long as another."""
+    bands: list[Band] = []
+    for step in sorted(steps, key=lambda s: -s.most):
+        if bands and 2 * step.least >= bands[-1].most:
+            bands[-1] = Band(step.least, bands[-1].most, bands[-1].count + step.count)
+        else:
+            bands.append(step)
+    return bands
 
-    schema = "vec_id long, embedding array<double>, cells array<int>, block int"
-    stored = rows.select("vec_id", "embedding").mapInArrow(hashed(False), schema)
-    asking = rows.where("asks").select("vec_id", "embedding").mapInArrow(hashed(True), schema)
+
+def _compared(asking: DataFrame, stored: DataFrame, dims: int, cells: int, k: int, block_rows: int) -> DataFrame:
+    """The k best of each block for each query, among the vectors in the cells it looks into.
+
+    Both sides have vec_id, embedding, cells and block.
+    """
     parts = lambda side, name: side.groupBy("block").agg(F.ceil(F.count("*") / (2 * block_rows)).cast("int").alias(name))
     sizes = parts(stored, "stored_parts").join(parts(asking, "asking_parts"), "block")  # one row per block
     part = lambda name: F.pmod(F.xxhash64("vec_id"), name).cast("int")
@@ -151,12 +137,101 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, pro
         columns = zip(*found, strict=True) if found else ((), (), ())
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
 
-    found = (
-        asking.select(*keys, *fields).groupBy(*keys).cogroup(stored.select(*keys, *fields).groupBy(*keys)).applyInArrow(rank, RESULT)
-    )
+    return asking.select(*keys, *fields).groupBy(*keys).cogroup(stored.select(*keys, *fields).groupBy(*keys)).applyInArrow(rank, RESULT)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.dropDuplicates(["query_id", "vec_id"])
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
+
+
+def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, probes: float = PROBES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``k`` nearest found for each query among all other vectors.
+
+    ``vectors`` has vec_id and embedding; ``is_query`` is a condition on its rows.
+    ``probes`` is the share of cells that a query looks into per table.  Returns
+    query_id, rank (from 1), vec_id and score, the inner product in double
+    precision.  Vectors that are NULL, zero, of another length than most, or hold
+    NULL or a non-finite number take no part.  A query gets fewer rows only if there
+    are fewer candidates.  An empty table gives an empty result.
+    """
+    clean = usable_vectors(vectors)
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda acc, x: acc + x * x))
+    steps = (
+        clean.withColumn("norm", norm).groupBy("width", F.floor(8 * F.log2("norm")).alias("step"))
+        .agg(F.min("norm").alias("least"), F.max("norm").alias("most"), F.count("*").alias("n")).collect()
+    )
+    if not steps:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    counts: dict[int, int] = {}
+    for step in steps:
+        counts[step.width] = counts.get(step.width, 0) + step.n
+    dims = min(counts, key=lambda width: (-counts[width], width))
+    bands = length_bands([Band(step.least, step.most, step.n) for step in steps if step.width == dims])
+    level = any(band.least < band.most * (1 - 1e-6) for band in bands)
+    width = 1 << (dims + level - 1).bit_length()
+    cells = 2 * width
+    looked = max(1, round(probes * cells))
+    # Cells per table are dealt over so many blocks; a band without blocks is compared in full.
+    blocks = [0 if band.count <= WHOLE * block_rows else max(1, min(cells, band.count // block_rows)) for band in bands]
+    firsts = np.cumsum([0] + [max(1, tables * count) for count in blocks]).tolist()
+    floors = np.array([band.least for band in bands[:-1]]) * (1 - 1e-9)  # lengths below a floor belong to a later band
+    rows = clean.where(F.col("width") == dims).withColumn("asks", F.coalesce(is_query, F.lit(False)))
+
+    def turned(matrix: np.ndarray, longest: float | None) -> np.ndarray:
+        """Unit vectors: queries, which have no ``longest``, by their direction, stored ones with the added coordinate."""
+        wide = np.zeros((len(matrix), width))
+        wide[:, :dims] = matrix / (longest or np.linalg.norm(matrix, axis=1, keepdims=True))
+        if level and longest:
+            wide[:, dims] = np.sqrt(np.maximum(0, 1 - (wide[:, :dims] ** 2).sum(axis=1)))
+        return wide
+
+    def placed(part: pa.RecordBatch, axes: np.ndarray, block: int, count: int) -> Iterator[pa.RecordBatch]:
+        """The rows with their cells, once for each of the ``count`` blocks from ``block`` on that hold any of these."""
+        for n in range(count):
+            own = [row[row % count == n].tolist() for row in axes]
+            take = pa.array([i for i, row in enumerate(own) if row], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("vec_id").take(take), part.column("embedding").take(take),
+                 pa.array([row for row in own if row], pa.list_(pa.int32())), pa.array([block + n] * len(take), pa.int32())],
+                ["vec_id", "embedding", "cells", "block"])
+
+    def hashed(query: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 2048):
+                    part = batch.slice(at, 2048)
+                    matrix = _matrix(part.column("embedding"), dims)
+                    band_of = (np.linalg.norm(matrix, axis=1)[:, None] < floors).sum(axis=1)
+                    axes = [nearest_axes(turned(matrix, None), table, looked) for table in range(tables)] if query and any(blocks) else []
+                    for n, band in enumerate(bands):
+                        own = np.arange(len(matrix)) if query else np.flatnonzero(band_of == n)
+                        if not len(own):
+                            continue
+                        some = part if len(own) == len(matrix) else part.take(pa.array(own))
+                        if not blocks[n]:
+                            yield from placed(some, np.zeros((len(own), 1), int), firsts[n], 1)
+                            continue
+                        wide = None if query else turned(matrix[own], band.most)
+                        for table in range(tables):
+                            yield from placed(some, axes[table] if query else nearest_axes(wide, table, 1), firsts[n] + table * blocks[n], blocks[n])
+        return run
+
+    schema = "vec_id long, embedding array<double>, cells array<int>, block int"
+    stored = rows.select("vec_id", "embedding").mapInArrow(hashed(False), schema)
+    asking = rows.where("asks").select("vec_id", "embedding").mapInArrow(hashed(True), schema)
+    found = _ranked(_compared(asking, stored, dims, cells, k, block_rows), k)
+    if not any(blocks) and len(bands) == 1:
+        return found
+    found = materialized(vectors.sparkSession, found, "neighbours")
+    full = found.groupBy("query_id").count().where(F.col("count") >= min(k, counts[dims] - 1)).select(F.col("query_id").alias("vec_id"))
+    short = materialized(vectors.sparkSession, rows.where("asks").select("vec_id", "embedding").join(full, "vec_id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return found
+    whole = lambda side: side.select("vec_id", "embedding", F.array(F.lit(0)).alias("cells"), F.lit(0).alias("block"))
+    completed = _ranked(_compared(whole(short), whole(rows), dims, cells, k, block_rows), k)
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(completed)
