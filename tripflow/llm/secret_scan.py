@@ -28,12 +28,21 @@ SHORTEST_VALUE = 6
 KNOWN_KINDS = ("assign", "access", "hex")
 ENTROPY_KIND = "entropy"
 
-#: Random-looking strings that are no secrets: UUIDs, digests announced as such, placeholders, plain words, numbers.
+PLACEHOLDERS = "example|placeholder|changeme|dummy|x{6}|0123456789|abcdefgh"
+#: A placeholder that is a word of its own, with the separators behind it.  What follows may still be a secret.
+PLACEHOLDER_WORD = (
+    rf"(?<![A-Za-z0-9+])(?:[A-Z]?[a-z]*|[A-Z]*)(?i:{PLACEHOLDERS})(?:[a-z]*|[A-Z]*)[0-9]*(?![A-Za-z0-9+])[/_=-]*"
+)
+#: Three places where capitals stand as in no written word, such as "xQZ", "QZx" or "QxZ".
+MIXED_CASES = r"(?:.*?(?=[A-Z]{2}[a-z]|[a-z][A-Z]{2}|[A-Z][a-z][A-Z]).){3}"
+
+#: Random-looking strings that are no secrets: UUIDs, digests announced as such, placeholders, words, numbers.
+#: Letters alone count as words if they have separators or capitals, but no random mix of cases.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}[/_=-]*$"
     r"|^(sha1|sha256|sha512|md5)[-_=]"
-    r"|(?i:example|placeholder|changeme|dummy|x{6}|0123456789|abcdefgh)"
-    r"|^[A-Za-z+/_=-]+$"
+    rf"|(?i:{PLACEHOLDERS})"
+    rf"|^(?!{MIXED_CASES})(?![a-z]+$|[A-Z]+$)[A-Za-z+/_=-]+$"
     r"|^[0-9+/_=-]+$"
 )
 
@@ -50,6 +59,11 @@ class CharacterClass:
     def pattern(self) -> str:
         return f"[{self.alphabet}]{{{self.window},}}"
 
+    @property
+    def apart_from_placeholders(self) -> str:
+        """Placeholder words, and strings of the class between them."""
+        return f"{PLACEHOLDER_WORD}|(?:(?!{PLACEHOLDER_WORD})[{self.alphabet}]){{{self.window},}}+"
+
 
 #: The hyphen comes last, where it stands for itself in a pattern.
 CLASSES = (
@@ -108,9 +122,11 @@ def _random_spans(text: Column, taken: Column, kind: CharacterClass) -> Column:
     """Strings of the class that look random, are not allowed and lie apart from ``taken`` spans."""
 
     def suspicious(span: Column) -> Column:
-        return _apart(span, taken) & ~span["found"].rlike(ALLOWED) & (peak_entropy(span["found"], kind) >= kind.limit)
+        able = (F.char_length(span["found"]) >= kind.window) & _apart(span, taken) & ~span["found"].rlike(ALLOWED)
+        return F.when(able, peak_entropy(span["found"], kind) >= kind.limit).otherwise(False)
 
-    return F.filter(_spans_if(text, kind.pattern), suspicious)
+    spans = F.when(text.rlike(kind.pattern), match_spans(text, kind.apart_from_placeholders)).otherwise(F.array())
+    return F.filter(spans, suspicious)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
