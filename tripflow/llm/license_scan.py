@@ -2,7 +2,8 @@
 
 A rule is a regular expression with a priority, a confidence and a keyword that
 any match must contain.  A rule's expression runs only on texts that hold its
-keyword.  Where detections overlap, one that lies inside another of higher
+keyword.  A space in a rule stands for any white space, also for a line break with
+the comment mark of the next line.  Where detections overlap, one that lies inside another of higher
 priority, or of the same priority and greater length, is suppressed: "GNU
 Lesser General Public License" is not also a "General Public License".
 
@@ -13,6 +14,7 @@ always reported.  Everything is built-in column functions.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -106,8 +108,104 @@ SIGNATURES = (
     ("agpl", "spdx", r"spdx-license-identifier:\s*agpl-", 1.0),
     ("mpl", "spdx", r"spdx-license-identifier:\s*mpl-", 1.0),
 )
+#: Abbreviations, versions, names without the word "licence", and wordings of the licence texts.
+WORDINGS = (
+    ("gpl", "gnu gpl", r"\bgnu gpl\b"),
+    ("gpl", "gpl", r"\bgpl[- ]?v?[1-3](?:\.[0-9])?\b\+?"),
+    ("gpl", "gpl", r"\bgpl,? (?:version|v\.?) ?[1-3]\b"),
+    ("gpl", "gpl", r"\bgpl[- ](?:licen[cs]ed?|compatible)\b"),
+    ("gpl", "gpl", r"\bunder (?:the )?(?:terms of (?:the )?)?gpl\b"),
+    ("gpl", "gnu public", r"\bgnu public licen[cs]e"),
+    ("lgpl", "gnu lgpl", r"\bgnu lgpl\b"),
+    ("lgpl", "lgpl", r"\blgpl[- ]?v?[2-3](?:\.[0-9])?\b\+?"),
+    ("lgpl", "lgpl", r"\blgpl,? (?:version|v\.?) ?[2-3]\b"),
+    ("lgpl", "lgpl", r"\blgpl[- ]licen[cs]ed?\b"),
+    ("lgpl", "lgpl", r"\bunder (?:the )?(?:terms of (?:the )?)?lgpl\b"),
+    ("lgpl", "library general", r"\b(?:gnu )?library general public licen[cs]e"),
+    ("agpl", "gnu agpl", r"\bgnu agpl\b"),
+    ("agpl", "agpl", r"\bagpl[- ]?v?[1-3](?:\.[0-9])?\b\+?"),
+    ("agpl", "agpl", r"\bagpl,? (?:version|v\.?) ?[1-3]\b"),
+    ("agpl", "agpl", r"\bagpl[- ]licen[cs]ed?\b"),
+    ("agpl", "agpl", r"\bunder (?:the )?(?:terms of (?:the )?)?agpl\b"),
+    ("gfdl", "gfdl", r"\b(?:gnu )?gfdl\b"),
+    ("gfdl", "gnu fdl", r"\bgnu fdl\b"),
+    ("apache", "apache", r"\bapache[- ]?v?2(?:\.0)?\b"),
+    ("apache", "apache", r"\bapache,? (?:version|v\.?) ?[12](?:\.[01])?\b"),
+    ("apache", "apache", r"\bapache[- ]licen[cs]ed\b"),
+    ("apache", "asl", r"\basl[- ]?2(?:\.0)?\b"),
+    ("apache", "contributor license agreements", r"\blicensed to the apache software foundation\b.{0,80}contributor license agreements"),
+    ("mit", "mit", r"\bmit[- ]licen[cs]ed\b"),
+    ("mit", "mit", r"\blicen[cs]ed? ?[:=] ?[\"']?mit\b"),
+    ("mit", "mit", r"\b(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?mit\b"),
+    ("mit", "expat", r"\bexpat licen[cs]e"),
+    ("mit", "x11", r"\bx11 licen[cs]e"),
+    ("mit", "substantial portions", r"shall be included in all copies or substantial portions of the software"),
+    ("isc", "isc", r"\bisc[- ]licen[cs]ed\b"),
+    ("isc", "copyright notice and this permission notice appear", r"provided that the above copyright notice and this permission notice appear in all copies"),
+    ("bsd", "bsd", r"\bbsd[- ]licen[cs]ed\b"),
+    ("bsd", "bsd", r"\bbsd[- ](?:style|like|type)\b"),
+    ("bsd", "bsd", r"\bbsd[- ][0-4][- ]clause\b"),
+    ("bsd", "clause bsd", r"\b(?:[0-4]|two|three|four)[- ]clause bsd\b"),
+    ("bsd", "bsd", r"\b(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?bsd\b"),
+    ("bsd", "endorse or promote", r"may be used to endorse or promote products derived from this software"),
+    ("bsd", "must retain the above", r"redistributions of source code must retain the above copyright notice"),
+    ("mpl", "mpl", r"\bmpl[- ]?v?[12](?:\.[01])?\b"),
+    ("mpl", "mpl", r"\bmpl[- ]licen[cs]ed?\b"),
+    ("epl", "epl", r"\bepl[- ]?v?[12]\.0\b"),
+    ("cddl", "cddl", r"\bcddl\b"),
+    ("eupl", "eupl", r"\beupl\b"),
+    ("osl", "osl", r"\bosl[- ]?v?[123]\.[01]\b"),
+    ("afl", "afl", r"\bafl[- ]?v?[123]\.[01]\b"),
+    ("artistic", "artistic", r"\bartistic[- ]2\.0\b"),
+    ("artistic", "same terms as perl", r"\bunder the same terms as perl\b"),
+    ("boost", "bsl-1.0", r"\bbsl-1\.0\b"),
+    ("zlib", "in no event will the authors", r"provided 'as-is', without any express or implied warranty\. in no event will the authors"),
+    ("zlib", "altered source versions", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
+    ("unlicense", "unlicense.org", r"\bunlicense\.org\b"),
+    ("wtfpl", "wtfpl", r"\bwtfpl\b"),
+    ("ofl", "ofl", r"\b(?:sil )?ofl[- ,]?(?:v|version )?1\.[01]\b"),
+    ("ofl", "scripts.sil.org/ofl", r"scripts\.sil\.org/ofl"),
+    ("odbl", "odbl", r"\bodbl\b"),
+    ("odc-by", "odc-by", r"\bodc-by\b"),
+    ("pddl", "pddl", r"\bpddl\b"),
+    ("ms-pl", "ms-pl", r"\bms-pl\b"),
+    ("ms-rl", "ms-rl", r"\bms-rl\b"),
+    ("sspl", "sspl", r"\bsspl\b"),
+    ("cc0", "creative commons zero", r"\bcreative commons zero\b"),
+    ("cc0", "cc zero", r"\bcc zero\b"),
+    ("cc-by", "creative commons", r"\bcreative commons[- ,:]{1,2}attribution\b"),
+    ("cc-by-sa", "creative commons", r"\bcreative commons[- ,:]{1,2}attribution[- ]{1,3}share[- ]?alike\b"),
+    ("cc-by-nd", "creative commons", r"\bcreative commons[- ,:]{1,2}attribution[- ]{1,3}no[- ]?deriv(?:ative)?(?:s| works)?\b"),
+    ("cc-by-nc", "creative commons", r"\bcreative commons[- ,:]{1,2}attribution[- ]{1,3}non[- ]?commercial\b"),
+    ("cc-by-nc-sa", "creative commons", r"\bcreative commons[- ,:]{1,2}attribution[- ]{1,3}non[- ]?commercial[- ]{1,3}share[- ]?alike\b"),
+    ("cc-by-nc-nd", "creative commons", r"\bcreative commons[- ,:]{1,2}attribution[- ]{1,3}non[- ]?commercial[- ]{1,3}no[- ]?deriv(?:ative)?(?:s| works)?\b"),
+    ("cc-by-nc-sa", "creativecommons.org", r"creativecommons\.org/licenses/by-nc-sa/"),
+    ("cc-by-nc-nd", "creativecommons.org", r"creativecommons\.org/licenses/by-nc-nd/"),
+    ("creative-commons", "creative commons", r"\bcreative commons licen[cs]e"),
+    ("mit", "opensource.org", r"opensource\.org/licenses?/mit\b"),
+    ("bsd", "opensource.org", r"opensource\.org/licenses?/bsd-"),
+    ("isc", "opensource.org", r"opensource\.org/licenses?/isc\b"),
+    ("boost", "boost.org", r"boost\.org/license_1_0\.txt"),
+    ("gfdl", "gnu.org", r"gnu\.org/(?:licenses|copyleft)/fdl"),
+    ("public-domain", "public domain", r"\b(?:in|into|to) the public domain\b"),
+    ("public-domain", "public domain", r"\bpublic domain (?:dedication|mark|work|software)\b"),
+)
 #: What any text that a rule can match holds in some form.
-HINT = r"licen[cs]e|cc[- ]by|cc0|cecill|public domain|free of charge|permission to use|redistribution and use|apache\.org|gnu\.org|mozilla\.org|creativecommons\.org"
+HINT = (
+    r"licen[cs]e|\b(?:cc[- ]by|cc0|cc zero|cecill|public domain|free of charge|permission to use|permission notice|redistribution and use"
+    r"|apache|gnu\.org|mozilla\.org|creativecommons\.org|creative commons|boost\.org|sil\.org"
+    r"|(?:gnu fdl|gfdl|[al]?gpl|bsd|mpl|epl|cddl|eupl|osl|afl|asl|ofl|odbl|odc-by|pddl|ms-[pr]l|sspl|wtfpl|bsl-1|artistic)(?:v?[0-9]|\b)"
+    r"|terms as perl|under (?:the )?(?:terms of (?:the )?)?mit\b|substantial portions|endorse or promote|source code must retain"
+    r"|in no event will the authors|altered source versions)"
+)
+#: White space, with the comment mark of the next line.
+GAP = r"(?:\s+(?:(?:[*#;>]+|//+|--+)\s+)?)"
+
+
+def spaced(pattern: str) -> str:
+    """The pattern with any white space where it has a space."""
+    return re.sub(r"\[- \]|\[[^]]*\]| ", lambda m: {" ": GAP, "[- ]": rf"(?:-\s*|{GAP})"}.get(m[0], m[0].replace(" ", r"\s")), pattern)
 
 
 @dataclass(frozen=True)
@@ -120,10 +218,11 @@ class Rule:
 
 
 def license_rules() -> list[Rule]:
-    """Signatures first, then every form of every licence; specific names before those they contain."""
+    """Signatures first, then every form of every licence, then other wordings; specific names before those they contain."""
     rows = [(label, keyword, pattern, sure) for label, keyword, pattern, sure in SIGNATURES]
     rows += [(label, keyword, form.format(name=name), sure) for form, sure in FORMS for label, keyword, name in LICENSES]
-    return [Rule(n, *row) for n, row in enumerate(rows)]
+    rows += [(*wording, 0.8) for wording in WORDINGS]
+    return [Rule(n, label, keyword, spaced(pattern), sure) for n, (label, keyword, pattern, sure) in enumerate(rows)]
 
 
 def _phrase_places(words: Column, phrase: str) -> Column:
@@ -143,10 +242,10 @@ RULE = "array<struct<priority:int,label:string,keyword:string,pattern:string,con
 FOUND = "array<struct<start:int,end:int,priority:int,label:string,confidence:double>>"
 
 
-def _detections(text: Column, rules: list[Rule]) -> Column:
-    """What the rules find in lower-case ``text``, before suppression."""
+def _detections(text: Column, folded: Column, rules: list[Rule]) -> Column:
+    """What the rules find in lower-case ``text``, before suppression; ``folded`` has one space for each gap."""
     table = F.from_json(F.lit(json.dumps([asdict(rule) for rule in rules])), RULE)
-    gated = F.filter(table, lambda rule: F.contains(text, rule["keyword"]))
+    gated = F.filter(table, lambda rule: F.contains(folded, rule["keyword"]))
     return F.flatten(F.transform(gated, lambda rule: F.transform(
         match_spans(text, rule["pattern"]),
         lambda s: F.struct(s["start"], s["end"], rule["priority"], rule["label"], rule["confidence"]),
@@ -172,17 +271,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
     arrays.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    hinted = "(?i)" + "|".join([phrase.replace(" ", SEPARATOR) for phrase in phrases] + [HINT])
+    hinted = "(?i)" + "|".join([phrase.replace(" ", SEPARATOR) for phrase in phrases] + [spaced(HINT)])
     lowered = docs.select(
         "doc_id",
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
         F.when(text.rlike(hinted), F.translate(text, UPPER, LOWER)).otherwise("").alias("text"),
     )
+    lowered = lowered.withColumn("folded", F.regexp_replace("text", GAP, " "))
     words = F.split("text", SEPARATOR)
     found = lowered.select(
         "doc_id", "n_words",
         F.filter(words, lambda w: w != "").alias("words"),
-        F.when(F.col("text") != "", _detections(F.col("text"), license_rules())).alias("all"),
+        F.when(F.col("text") != "", _detections(F.col("text"), F.col("folded"), license_rules())).alias("all"),
     )
     places = {label: _phrase_places(F.col("words"), phrase) for phrase, label in phrases.items()}
     found = found.select("doc_id", "n_words", "all", *(column.alias(f"at_{n}") for n, column in enumerate(places.values())))
