@@ -49,6 +49,31 @@ def materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this module wrote."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class Rounds:
+    """A table that a job writes anew in each round.
+
+    Each write removes the table of the round before, so the disk holds two at most.
+    The last one stays: results may read it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path, spent = fresh_dir(self.spark, self.name), self.path
+        df.write.parquet(path)
+        self.path = path
+        if spent:
+            _remove(self.spark, spent)
+        return self.spark.read.parquet(path)
+
+
 @contextmanager
 def scratch_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
     """:func:`materialized` for a job that is done with the table when the
@@ -58,6 +83,4 @@ def scratch_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[Dat
     try:
         yield spark.read.parquet(path)
     finally:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        _remove(spark, path)
