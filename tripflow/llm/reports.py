@@ -8,11 +8,13 @@ texts, and returns one row per document (or per piece, or per neighbour).
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm import (
+    conversation_repair,
     exact_dedup,
     jaccard_join,
     language_id,
@@ -22,7 +24,9 @@ from tripflow.llm import (
     packing,
     secret_scan,
     sharding,
+    token_counts,
     toxicity,
+    whitening,
 )
 from tripflow.plans.workspace import materialized
 
@@ -30,6 +34,8 @@ MIX_WEIGHTS = (5.0, 2.0, 1.0)
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
 TOXICITY_FOLDS, LANGUAGE_FOLDS = 5, 4
+TOKEN_LIMIT = 4096
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,3 +138,73 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_documents(spark, tables_dir)).select(
         "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the context of ``TOKEN_LIMIT`` tokens.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    vocabulary = token_counts.read_vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    counts = token_counts.count_tokens(_documents(spark, tables_dir), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings along their four main directions, with measures of the fit.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared number
+    of distinct vectors; NULL where it exceeds a long.
+    """
+    x = whitening.on_grid(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    model = whitening.fit(x)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    whole = lambda value: value.cast("decimal(38,0)")
+    off = F.zip_with("x", F.lit([Decimal(s) for s in model.sums]), lambda c, s: (whole(c * F.lit(Decimal(model.count))) - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(off, whole(F.lit(0)), lambda total, d: whole(total + d * d))
+    explained = F.lit([float(v / model.total_variance) for v in model.variances] or [0.0])
+    return (
+        whitening.whiten(x, model)
+        .select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+            explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired digest of every conversation.
+
+    ``turns`` holds conv_id, turn, role and text; ``conversations`` the conv_ids to
+    report.  One without turns gets zeros, no edits and the digest of the empty text.
+    """
+    ordered = conversation_repair.order_turns(turns)
+    chunks = materialized(turns.sparkSession, conversation_repair.chunk_turns(ordered), "turn-chunks")
+    edited = materialized(turns.sparkSession, conversation_repair.find_edits(chunks), "turn-edits")
+    along = Window.partitionBy("conv_id").orderBy("chunk")
+    initials = F.concat(F.coalesce(F.lag(F.right("initials", F.lit(1))).over(along), F.lit("")), "initials")
+    illegal = F.char_length(initials) - 1 - F.regexp_count(initials, F.lit("(?=su|ua|au)"))
+    count = lambda fault: F.char_length("faults") - F.char_length(F.replace("faults", F.lit(fault), F.lit("")))
+    audit = F.translate("edits", "uaUA,", "IIRR")
+    parts = edited.select(
+        "conv_id", "cost", illegal.alias("illegal"), F.struct("chunk", audit.alias("audit")).alias("part"),
+        *(count(letter).alias(name) for name, letter in (("blank", "b"), ("duplicate", "d"), ("truncated", "t"))),
+    )
+    faults = ("blank", "duplicate", "truncated", "illegal", "cost")
+    repairs = parts.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in faults), F.array_join(F.array_sort(F.collect_list("part"))["audit"], "").alias("audit")
+    )
+    numbers = ordered.groupBy("conv_id", "turn").agg(F.lit(1)).groupBy("conv_id").agg(
+        (F.max("turn") - F.min("turn") + 1 - F.count("turn")).alias("gaps")
+    )
+    digests = conversation_repair.digests(conversation_repair.apply_edits(ordered, edited))
+    found = conversations.select("conv_id").distinct().withColumn("_wanted", F.lit(True))
+    for part in (repairs, numbers, digests):
+        found = found.unionByName(part, allowMissingColumns=True)
+    number = lambda name: F.coalesce(F.max(name), F.lit(0)).cast("long").alias(name)
+    return found.groupBy("conv_id").agg(
+        F.max("_wanted").alias("_wanted"), number("gaps"), *map(number, faults), F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
+        F.coalesce(F.max("repaired_sha256"), F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    ).where("_wanted").drop("_wanted")
