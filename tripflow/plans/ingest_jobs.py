@@ -47,13 +47,17 @@ def stored_rows(spark: SparkSession, lake_root: str, datasets) -> DataFrame:
     return out
 
 
-def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every month of the four datasets, one write per dataset, and
-    report the rows stored per dataset and file month."""
-    lake = fresh_dir(spark, "lake")
+def fill_lake(spark: SparkSession, tables_dir: str, lake_root: str) -> None:
+    """Store every month of the trip tables of the four datasets, one write per dataset."""
     for dataset, names in TRIP_TABLES.items():
         parts = [(table(spark, tables_dir, name), "csv" if name == "yellow_text_trips" else "parquet") for name in names]
-        ingest_filed_parts(parts, lake, dataset)
+        ingest_filed_parts(parts, lake_root, dataset)
+
+
+def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every month of the four datasets and report the rows stored per dataset and file month."""
+    lake = fresh_dir(spark, "lake")
+    fill_lake(spark, tables_dir, lake)
     return stored_rows(spark, lake, TRIP_TABLES)
 
 

@@ -9,13 +9,13 @@ way in, so every lake month is typed Parquet.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow.sources.conform import conform_text_yellow
-from tripflow.sources.lake import dataset_root, partition_dir, write_file_months
+from tripflow.sources.lake import dataset_root, partition_dir, union_settling_types, write_file_months
 
 # How monthly CSV files are read: a header line, quoted fields that may hold
 # separators, white space kept as written.  Fields that hold line breaks need
@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Which listing a lake month's rows came from, where the ingest kept it.
+LISTING_COLUMNS = "listing_id bigint, listing_published_at timestamp_ntz"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
@@ -99,25 +101,6 @@ def ingest_filed_rows(rows: DataFrame, lake_root: str, dataset: str, file_format
     write_file_months(rows, dataset_root(lake_root, dataset))
 
 
-def _union_settling_types(parts: list[DataFrame]) -> DataFrame:
-    """Union monthly parts by name; a column whose type differs between parts
-    becomes the wider numeric type, or text when the types are not both
-    numbers, so one drifted month cannot fail the whole write."""
-    types: dict[str, set] = {}
-    for p in parts:
-        for f in p.schema.fields:
-            types.setdefault(f.name, set()).add(f.dataType)
-    to_text = {
-        name for name, ts in types.items()
-        if len(ts) > 1 and not all(isinstance(t, T.NumericType) for t in ts)
-    }
-    out = None
-    for p in parts:
-        fixed = p.withColumns({c: F.col(c).cast("string") for c in p.columns if c in to_text})
-        out = fixed if out is None else out.unionByName(fixed, allowMissingColumns=True)
-    return out
-
-
 def ingest_filed_parts(parts: list[tuple[DataFrame, str]], lake_root: str, dataset: str) -> None:
     """:func:`ingest_filed_rows` for several (rows, file format) tables of one dataset.
 
@@ -125,27 +108,36 @@ def ingest_filed_parts(parts: list[tuple[DataFrame, str]], lake_root: str, datas
     the rows of each.
     """
     rows = [conform_text_yellow(r) if fmt == "csv" and dataset == "yellow" else r for r, fmt in parts]
-    write_file_months(_union_settling_types(rows), dataset_root(lake_root, dataset))
+    write_file_months(union_settling_types(rows), dataset_root(lake_root, dataset))
 
 
 def ingest_listed_files(
-    spark: SparkSession, listing: Iterable[dict], lake_root: str, dataset: str, multi_line: bool = False
+    spark: SparkSession, listing: Iterable[dict], lake_root: str, dataset: str, multi_line: bool = False,
+    keep_listing: bool = False,
 ) -> list[tuple[int, int]]:
-    """Ingest many listed files of one dataset, one job per file format.
+    """Ingest many listed files of one dataset, each as its month, with its own column types.
 
     ``listing`` holds dicts with ``year``, ``month``, ``url`` and
-    ``file_format``.  Every file is read and converted on its own, so a type
-    that drifts between months is settled before the union; each format's
-    union is then written once, replacing only those months.  Each file holds
-    one month, so the write needs no shuffle.  Returns the months written.
+    ``file_format``.  Files with equal columns are written together, others apart,
+    so no value changes its type.  A write replaces only its months; each file holds
+    one month, so it needs no shuffle.  With ``keep_listing`` the rows also carry
+    the listing's file_id and published_at, as :data:`LISTING_COLUMNS`.  A file
+    without rows changes nothing.  Returns the months written.
     """
-    by_format: dict[str, list[DataFrame]] = {}
+    alike: dict[tuple, list[DataFrame]] = {}
     months = []
     for entry in listing:
         y, m, fmt = int(entry["year"]), int(entry["month"]), entry["file_format"]
         rows = as_lake_rows(read_source_file(spark, entry["url"], fmt, multi_line), dataset, fmt)
-        by_format.setdefault(fmt, []).append(rows.withColumns({"src_year": F.lit(y), "src_month": F.lit(m)}))
+        columns = {"src_year": F.lit(y), "src_month": F.lit(m)}
+        if keep_listing:
+            columns |= {
+                "listing_id": F.lit(entry["file_id"]).cast("bigint"),
+                "listing_published_at": F.lit(str(entry["published_at"])).cast("timestamp_ntz"),
+            }
+        kind = (fmt, *sorted((f.name, f.dataType.json()) for f in rows.schema.fields))
+        alike.setdefault(kind, []).append(rows.withColumns(columns))
         months.append((y, m))
-    for parts in by_format.values():
-        write_file_months(_union_settling_types(parts), dataset_root(lake_root, dataset), rebalance=False)
+    for parts in alike.values():
+        write_file_months(reduce(DataFrame.unionByName, parts), dataset_root(lake_root, dataset), rebalance=False)
     return sorted(months)

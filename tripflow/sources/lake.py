@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,6 +144,33 @@ def _month_sources(spark: SparkSession, month_dir: str) -> list[tuple[bool, str]
     return own + [(True, f"{month_dir}/{ARRIVAL}=*")]
 
 
+def union_settling_types(parts: list[DataFrame]) -> DataFrame:
+    """Union monthly parts by name, without regard to case.
+
+    A column whose type differs between parts becomes the wider numeric type, or text
+    when the types are not both numbers, so one drifted month cannot fail the rest.
+    """
+    types: dict[str, set] = {}
+    for part in parts:
+        for field in part.schema.fields:
+            types.setdefault(field.name.lower(), set()).add(field.dataType)
+    to_text = {
+        name for name, ts in types.items()
+        if len(ts) > 1 and not all(isinstance(t, T.NumericType) for t in ts)
+    }
+    fixed = [p.withColumns({c: F.col(c).cast("string") for c in p.columns if c.lower() in to_text}) for p in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), fixed)
+
+
+def _present_sources(spark: SparkSession, root: str, periods: Iterable[Sequence[int]]) -> list[tuple[bool, str]]:
+    """What to read for the requested months; an absent one raises ``FileNotFoundError``."""
+    dirs = [partition_dir(root, y, m) for y, m in check_periods(periods)]
+    absent = [d for d in dirs if not path_exists(spark, d)]
+    if absent:
+        raise FileNotFoundError(f"lake months absent: {absent}")
+    return [source for d in dirs for source in _month_sources(spark, d)]
+
+
 def read_months(
     spark: SparkSession,
     root: str,
@@ -154,33 +181,34 @@ def read_months(
 
     Only the requested directories are listed and read.  A requested month
     that is absent raises ``FileNotFoundError`` instead of giving an empty
-    result.  With ``schema`` (data columns, without the period) only those
-    columns are returned, with those types: months are read with the types their
-    files have, those with equal types together, and then converted.  The period comes back as ``src_year`` and
+    result.  Months are read with the types their files have, those with equal types
+    together.  With ``schema`` (data columns, without the period) only those
+    columns are returned, converted to those types; without it, all columns with types
+    that hold the values of every month.  The period comes back as ``src_year`` and
     ``src_month`` (int).
     """
-    months = check_periods(periods)
-    dirs = [partition_dir(root, y, m) for y, m in months]
-    absent = [d for d in dirs if not path_exists(spark, d)]
-    if absent:
-        raise FileNotFoundError(f"lake months absent: {absent}")
-    sources = [source for d in dirs for source in _month_sources(spark, d)]
     alike: dict[tuple[bool, str], list[str]] = {}
+    for arrived, path in _present_sources(spark, root, periods):  # reads one footer per month, and one for its arrivals
+        alike.setdefault((arrived, spark.read.parquet(path).schema.json()), []).append(path)
+    parts = [_with_file_month(spark.read, root, same) for same in alike.values()]
     if schema is None:
-        for arrived, path in sources:
-            alike.setdefault((arrived, ""), []).append(path)
-        parts = [_with_file_month(spark, root, same) for same in alike.values()]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return union_settling_types(parts)
     period = [T.StructField(name, T.IntegerType()) for name in ("src_year", "src_month")]
     wanted = T.StructType([f for f in schema.fields if f.name not in ("src_year", "src_month", "year", "month")] + period)
-    for arrived, path in sources:  # reads one footer per month, and one for its arrivals
-        alike.setdefault((arrived, spark.read.parquet(path).schema.json()), []).append(path)
-    parts = [to_declared(_with_file_month(spark, root, same), wanted) for same in alike.values()]
+    return reduce(DataFrame.unionByName, [to_declared(part, wanted) for part in parts])
+
+
+def read_month_columns(spark: SparkSession, root: str, periods: Iterable[Sequence[int]], columns: str) -> DataFrame:
+    """Some columns of the requested file months; NULL in months whose files lack them."""
+    alike: dict[bool, list[str]] = {}
+    for arrived, path in _present_sources(spark, root, periods):
+        alike.setdefault(arrived, []).append(path)
+    parts = [_with_file_month(spark.read.schema(columns), root, same) for same in alike.values()]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _with_file_month(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    df = spark.read.option("basePath", root.rstrip("/")).parquet(*paths)
+def _with_file_month(reader: DataFrameReader, root: str, paths: list[str]) -> DataFrame:
+    df = reader.option("basePath", root.rstrip("/")).parquet(*paths)
     return df.withColumn("src_year", F.col("year").cast("int")).withColumn(
         "src_month", F.col("month").cast("int")
     ).drop("year", "month", ARRIVAL)
