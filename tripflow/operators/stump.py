@@ -42,10 +42,12 @@ def candidates(rows: DataFrame, features=FEATURES, label: str = LABEL) -> DataFr
             ]
         )
     )
+    y = F.col(label).cast("long")
+    cells = rows.groupBy(*features).agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("ss"))
     stats = (
-        rows.select(per_feature.alias("f"), F.col(label).cast("long").alias("y"))
+        cells.select(per_feature.alias("f"), "n", "s", "ss")
         .groupBy("f.feature", "f.rank", "f.v")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"), F.sum(F.col("y") * F.col("y")).alias("ss"))
+        .agg(*(F.sum(name).alias(name) for name in ("n", "s", "ss")))
     )
     running = Window.partitionBy("feature").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("feature")

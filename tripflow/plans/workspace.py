@@ -59,7 +59,7 @@ class Rounds:
     """A table that a job writes anew in each round.
 
     Each write removes the table of the round before, so the disk holds two at most.
-    The last one stays: results may read it.
+    The last one stays until :meth:`remove`: results may read it.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -73,6 +73,12 @@ class Rounds:
             _remove(self.spark, spent)
         return self.spark.read.parquet(path)
 
+    def remove(self) -> None:
+        """Remove the last table, when no result reads it."""
+        if self.path:
+            _remove(self.spark, self.path)
+            self.path = None
+
 
 @contextmanager
 def scratch_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
