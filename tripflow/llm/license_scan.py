@@ -24,7 +24,6 @@ from tripflow.llm.spans import match_spans
 
 #: Words are runs of ASCII letters, digits and any characters beyond ASCII.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -35,8 +34,8 @@ LICENSES = (
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e"),
     ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
     ("apache", "apache", r"apache(?: software)? licen[cs]e"),
-    ("mit", "mit", r"\bmit licen[cs]e"),
-    ("isc", "isc", r"\bisc licen[cs]e"),
+    ("mit", "mit licen", r"\bmit licen[cs]e"),
+    ("isc", "isc licen", r"\bisc licen[cs]e"),
     ("bsd", "bsd", r"(?:(?:new|simplified|modified|[0-4][- ]clause) )?bsd(?:[- ][0-4][- ]clause)? licen[cs]e"),
     ("mpl", "mozilla", r"mozilla public licen[cs]e"),
     ("epl", "eclipse", r"eclipse public licen[cs]e"),
@@ -45,32 +44,32 @@ LICENSES = (
     ("eupl", "european union", r"european union public licen[cs]e"),
     ("osl", "open software", r"open software licen[cs]e"),
     ("afl", "academic free", r"academic free licen[cs]e"),
-    ("artistic", "artistic", r"artistic licen[cs]e"),
+    ("artistic", "artistic licen", r"artistic licen[cs]e"),
     ("boost", "boost", r"boost software licen[cs]e"),
     ("zlib", "zlib", r"zlib(?:/libpng)? licen[cs]e"),
     ("unlicense", "unlicense", r"\bthe unlicense\b"),
     ("wtfpl", "what the", r"do what the f\S+ you want to public licen[cs]e"),
     ("psf", "python", r"python(?: software foundation)? licen[cs]e"),
-    ("php", "php", r"\bphp licen[cs]e"),
+    ("php", "php licen", r"\bphp licen[cs]e"),
     ("openssl", "openssl", r"openssl licen[cs]e"),
     ("ofl", "open font", r"(?:sil )?open font licen[cs]e"),
     ("odbl", "open database", r"open (?:data commons open )?database licen[cs]e"),
     ("odc-by", "data commons", r"open data commons attribution licen[cs]e"),
     ("pddl", "public domain", r"public domain dedication and licen[cs]e"),
     ("cc0", "cc0", r"\bcc0\b"),
-    ("cc-by-nc-nd", "nd", r"\bcc[- ]by[- ]nc[- ]nd\b"),
-    ("cc-by-nc-sa", "sa", r"\bcc[- ]by[- ]nc[- ]sa\b"),
-    ("cc-by-nc", "nc", r"\bcc[- ]by[- ]nc\b"),
-    ("cc-by-nd", "nd", r"\bcc[- ]by[- ]nd\b"),
-    ("cc-by-sa", "sa", r"\bcc[- ]by[- ]sa\b"),
-    ("cc-by", "by", r"\bcc[- ]by\b"),
+    ("cc-by-nc-nd", "cc by nc nd", r"\bcc[- ]by[- ]nc[- ]nd\b"),
+    ("cc-by-nc-sa", "cc by nc sa", r"\bcc[- ]by[- ]nc[- ]sa\b"),
+    ("cc-by-nc", "cc by nc", r"\bcc[- ]by[- ]nc\b"),
+    ("cc-by-nd", "cc by nd", r"\bcc[- ]by[- ]nd\b"),
+    ("cc-by-sa", "cc by sa", r"\bcc[- ]by[- ]sa\b"),
+    ("cc-by", "cc by", r"\bcc[- ]by\b"),
     ("ms-pl", "microsoft public", r"microsoft public licen[cs]e"),
     ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal licen[cs]e"),
     ("ncsa", "ncsa", r"(?:university of illinois/)?ncsa open source licen[cs]e"),
     ("upl", "universal permissive", r"universal permissive licen[cs]e"),
     ("bsl", "business source", r"business source licen[cs]e"),
     ("sspl", "server side", r"server side public licen[cs]e"),
-    ("elastic", "elastic", r"elastic licen[cs]e"),
+    ("elastic", "elastic licen", r"elastic licen[cs]e"),
     ("cecill", "cecill", r"\bcecill(?:-[bc])?\b"),
     ("mulan", "mulan", r"mulan (?:permissive|public) (?:software )?licen[cs]e"),
     ("postgresql", "postgresql", r"postgresql licen[cs]e"),
@@ -134,13 +133,13 @@ WORDINGS = (
     ("apache", "apache", r"\bapache[- ]licen[cs]ed\b"),
     ("apache", "asl", r"\basl[- ]?2(?:\.0)?\b"),
     ("apache", "contributor license agreements", r"\blicensed to the apache software foundation\b.{0,80}contributor license agreements"),
-    ("mit", "mit", r"\bmit[- ]licen[cs]ed\b"),
+    ("mit", "mit licen", r"\bmit[- ]licen[cs]ed\b"),
     ("mit", "mit", r"\blicen[cs]ed? ?[:=] ?[\"']?mit\b"),
-    ("mit", "mit", r"\b(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?mit\b"),
+    ("mit", " mit", r"\b(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?mit\b"),
     ("mit", "expat", r"\bexpat licen[cs]e"),
     ("mit", "x11", r"\bx11 licen[cs]e"),
     ("mit", "substantial portions", r"shall be included in all copies or substantial portions of the software"),
-    ("isc", "isc", r"\bisc[- ]licen[cs]ed\b"),
+    ("isc", "isc licen", r"\bisc[- ]licen[cs]ed\b"),
     ("isc", "copyright notice and this permission notice appear", r"provided that the above copyright notice and this permission notice appear in all copies"),
     ("bsd", "bsd", r"\bbsd[- ]licen[cs]ed\b"),
     ("bsd", "bsd", r"\bbsd[- ](?:style|like|type)\b"),
@@ -222,7 +221,7 @@ def license_rules() -> list[Rule]:
     rows = [(label, keyword, pattern, sure) for label, keyword, pattern, sure in SIGNATURES]
     rows += [(label, keyword, form.format(name=name), sure) for form, sure in FORMS for label, keyword, name in LICENSES]
     rows += [(*wording, 0.8) for wording in WORDINGS]
-    return [Rule(n, label, keyword, spaced(pattern), sure) for n, (label, keyword, pattern, sure) in enumerate(rows)]
+    return [Rule(n, label, keyword.replace("-", " "), spaced(pattern), sure) for n, (label, keyword, pattern, sure) in enumerate(rows)]
 
 
 def _phrase_places(words: Column, phrase: str) -> Column:
@@ -243,7 +242,7 @@ FOUND = "array<struct<start:int,end:int,priority:int,label:string,confidence:dou
 
 
 def _detections(text: Column, folded: Column, rules: list[Rule]) -> Column:
-    """What the rules find in lower-case ``text``, before suppression; ``folded`` has one space for each gap."""
+    """What the rules find in lower-case ``text``, before suppression; ``folded`` has one space for each gap or hyphen."""
     table = F.from_json(F.lit(json.dumps([asdict(rule) for rule in rules])), RULE)
     gated = F.filter(table, lambda rule: F.contains(folded, rule["keyword"]))
     return F.flatten(F.transform(gated, lambda rule: F.transform(
@@ -274,15 +273,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
     hinted = "(?i)" + "|".join([phrase.replace(" ", SEPARATOR) for phrase in phrases] + [spaced(HINT)])
     lowered = docs.select(
         "doc_id",
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
+        F.size(F.array_remove(F.split(text, SEPARATOR), "")).cast("long").alias("n_words"),
         F.when(text.rlike(hinted), F.translate(text, UPPER, LOWER)).otherwise("").alias("text"),
     )
-    lowered = lowered.withColumn("folded", F.regexp_replace("text", GAP, " "))
-    words = F.split("text", SEPARATOR)
+    words, rules = F.split("text", SEPARATOR), license_rules()
+    # Folded once: a plain column would be worked out again for every rule.
+    folded = F.array(F.regexp_replace("text", rf"-\s*|{GAP}", " "))
+    detections = F.transform(folded, lambda once: _detections(F.col("text"), once, rules))[0]
     found = lowered.select(
         "doc_id", "n_words",
         F.filter(words, lambda w: w != "").alias("words"),
-        F.when(F.col("text") != "", _detections(F.col("text"), F.col("folded"), license_rules())).alias("all"),
+        F.when(F.col("text") != "", detections).alias("all"),
     )
     places = {label: _phrase_places(F.col("words"), phrase) for phrase, label in phrases.items()}
     found = found.select("doc_id", "n_words", "all", *(column.alias(f"at_{n}") for n, column in enumerate(places.values())))
