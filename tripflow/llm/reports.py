@@ -50,8 +50,8 @@ def _fold(folds: int) -> Column:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document; labels of every fifth document are held out from training."""
     docs, held_out = _documents(spark, tables_dir), _fold(TOXICITY_FOLDS) == 0
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
+    model = toxicity.train(toxicity.draw_labelled(docs, labels))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.plans.workspace import scratch_table
+
 #: Labelled documents to learn from: about this many, spread evenly by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
 FEATURES = 4_000
@@ -135,43 +137,57 @@ def _fit(present: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.nda
     return weights[:-1], float(weights[-1])
 
 
-def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, features: int = FEATURES, fairness: float = 10.0) -> ToxicityModel:
-    """Learn from labelled documents (doc_id, text, toxic 0 or 1).
+def draw_labelled(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """About ``documents`` of the labelled documents, or all if there are fewer: doc_id, text, toxic.
 
-    Uses about ``documents`` of them, whole texts each; rows without a label are left
-    out.  Only their features' numbers come to the driver.  ``fairness`` weighs the
-    penalty on score changes.  With one class or none to learn from, every text
-    scores by that class alone.
+    ``labels`` (doc_id, toxic) is thinned out by a hash of the ids before the texts are
+    looked up, so it is small enough to be sent to every task and no text is shuffled.
+    Labels other than 0 and 1 don't count; of several for one document the larger does.
     """
-    labelled = docs.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    share = documents / max(1, labelled.select("doc_id").count())
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) < share * (1 << 30))
-    names = _informative(drawn, features)
+    sure = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    share = documents / max(1, sure.count())
+    drawn = sure.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) < share * (1 << 30))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
+def train(labelled: DataFrame, features: int = FEATURES, fairness: float = 10.0) -> ToxicityModel:
+    """Learn from labelled documents (doc_id, text, toxic 0 or 1), whole texts each.
+
+    Their features' numbers come to the driver: pass a bounded number of documents, as
+    :func:`draw_labelled` gives.  Rows without a label are left out.  ``fairness``
+    weighs the penalty on score changes.  With one class or none to learn from, every
+    text scores by that class alone.
+    """
+    rows = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic"))
+    with scratch_table(labelled.sparkSession, rows.where("toxic in (0, 1)"), "labelled") as stored:
+        return _train(stored, features, fairness)
+
+
+def _train(drawn: DataFrame, features: int, fairness: float) -> ToxicityModel:
     groups = sorted(f for term in KIND_OF for f in word_features(term))
-    names = sorted({*names, *groups})
+    names = sorted({*_informative(drawn, features), *groups})
     number = {name: n for n, name in enumerate(names)}
 
-    def known(words: set[str]) -> list[int]:
-        return sorted(number[f] for f in _features(words) if f in number)
+    def known(words: set[str]) -> set[int]:
+        return {number[f] for f in _features(words) if f in number}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, copies = [], []
+            own, swaps = [], []
             for text in batch.column("text"):
                 words = _words(text.as_py())
-                own.append(known(words))
-                copies.append([known(copy) for copy in swapped(words)])
+                mine, copies = known(words), [known(copy) for copy in swapped(words)]
+                own.append(sorted(mine))
+                swaps.append([sorted(part) for copy in copies for part in (mine - copy, copy - mine)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), pa.array(own, pa.list_(pa.int32())), pa.array(copies, pa.list_(pa.list_(pa.int32())))],
-                ["doc_id", "toxic", "own", "copies"])
+                [batch.column("doc_id"), batch.column("toxic"), pa.array(own, pa.list_(pa.int32())), pa.array(swaps, pa.list_(pa.list_(pa.int32())))],
+                ["doc_id", "toxic", "own", "swaps"])
 
-    rows = drawn.mapInArrow(encode, "doc_id long, toxic int, own array<int>, copies array<array<int>>").toPandas().sort_values("doc_id")
+    # ``swaps`` holds, by turns, the features that a swapped copy loses and those that it gains.
+    rows = drawn.mapInArrow(encode, "doc_id long, toxic int, own array<int>, swaps array<array<int>>").toPandas().sort_values("doc_id")
     labels = rows["toxic"].to_numpy(np.float64)
     own = [np.asarray(r, np.int64) for r in rows["own"]]
-    pairs = [
-        (np.setdiff1d(mine, copy), np.setdiff1d(np.asarray(copy, np.int64), mine))
-        for mine, copies in zip(own, rows["copies"], strict=True) for copy in copies
-    ]
+    pairs = [(np.asarray(lost, np.int64), np.asarray(won, np.int64)) for swaps in rows["swaps"] for lost, won in zip(swaps[::2], swaps[1::2], strict=True)]
     weights, bias = _fit(own, labels, pairs, len(names), fairness)
     return ToxicityModel({name: float(w) for name, w in zip(names, weights, strict=True) if abs(w) > 1e-6}, bias)
 
