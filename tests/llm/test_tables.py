@@ -20,6 +20,23 @@ def test_copies_are_equal_in_full_whatever_the_digest(spark, digest, rows_per_sa
         assert (got[n].keep_id, got[n].group_size, got[n].kept) == (max(same), len(same), n == max(same))
 
 
+def test_copies_of_a_hot_text_are_spread_over_tasks(spark):
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).otherwise("hot").alias("text"))
+    setting, batch = "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch)
+    try:
+        spark.conf.set(setting, "false")
+        spark.conf.set(batch, "50")
+        merged = exact_dedup.merge_copies(docs.repartition(8), rows_per_salt=200).where("text = 'hot'")
+        tasks = merged.select(F.spark_partition_id().alias("task"), F.size("copies").alias("copies")).groupBy("task").sum("copies").collect()
+        rows = exact_dedup.exact_duplicates(docs, rows_per_salt=200).where("group_size > 1").agg(F.count("*"), F.min("keep_id"), F.max("keep_id"), F.sum(F.col("kept").cast("int"))).first()
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.set(batch, usual)
+    assert len(tasks) > 3 and max(t[1] for t in tasks) < 2_000
+    assert tuple(rows) == (3_600, 3_999, 3_999, 1)
+
+
 def test_repeated_rows_leave_one(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "doc_id long, text string")
     assert exact_dedup.exact_duplicates(docs).where("kept").count() == 2
