@@ -1,10 +1,13 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A pseudo-rotation (random signs and a Hadamard transform, three times over) turns
-a unit vector, and the axis it then lies nearest to, with its sign, is its cell.
-Every vector is stored in one cell of each of several tables.  A query looks into
-its own cell and those next nearest to it (multiprobe), in every table, and what
-it finds there is ranked by exact inner products.
+a unit vector; the hash is the axis it then lies nearest to, with its sign.  Several
+hashes together name a cell, so that cells multiply as the table grows and each holds
+about ``CELL_ROWS`` vectors.  Every vector is stored in one cell of each of several
+tables.  A query looks into the cells where its neighbours most likely are, by its own
+height along their axes (multiprobe), and what it finds there is ranked by exact inner
+products.  The number of cells it looks into grows much slower than their number, up to
+``MOST_PROBES``, and not beyond.
 
 The largest inner product is turned into the smallest angle by one more
 coordinate that brings all vectors to the same length; it is left out where they
@@ -13,8 +16,8 @@ one much longer vector would push all others towards the added coordinate.  Cell
 are dealt into blocks of bounded size, on both sides, so neither a popular cell
 nor many equal vectors overload a task.
 
-Bands of few vectors are compared in full, and so are queries whose cells held
-fewer vectors than asked for.
+Bands of up to ``WHOLE_ROWS`` vectors are compared in full, and so are queries whose
+cells held fewer vectors than asked for.
 """
 
 from __future__ import annotations
@@ -29,11 +32,12 @@ from pyspark.sql import functions as F
 
 from tripflow.plans.workspace import materialized
 
-TABLES = 6
-PROBES = 0.25
+TABLES = 8
+CELL_ROWS = 16
+#: A query looks into PROBES x n ** GROWTH of a table's n cells, and at most so many.
+PROBES, GROWTH, MOST_PROBES = 0.75, 0.6, 1_024
 BLOCK_ROWS = 20_000
-#: Bands of up to this share of a block are compared in full.
-WHOLE = 0.05
+WHOLE_ROWS = 1_000
 RESULT = "query_id long, vec_id long, score double"
 
 
@@ -48,16 +52,48 @@ def _hadamard(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(width)
 
 
-def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
-    """The ``count`` signed axes nearest to each vector after the table's pseudo-rotation.
+def cell_widths(count: int, width: int) -> list[int]:
+    """Coordinates that each hash of a cell looks at, so that ``count`` vectors fill their cells with about CELL_ROWS.
 
-    Axis 2i points along coordinate i, axis 2i + 1 against it.
+    A hash that looks at w coordinates has 2 w values.
     """
-    signs = np.random.default_rng(table).choice((-1.0, 1.0), (3, vectors.shape[1]))
+    widths, wanted = [], count / CELL_ROWS
+    while wanted >= 2 or not widths:
+        widths.append(min(width, 1 << max(0, round(np.log2(max(2, wanted) / 2)))))
+        wanted /= 2 * widths[-1]
+    return widths
+
+
+def heights(vectors: np.ndarray, table: int, part: int, width: int) -> np.ndarray:
+    """How far each vector reaches along ``width`` axes after a pseudo-rotation of its own, and against them."""
+    signs = np.random.default_rng((table, part)).choice((-1.0, 1.0), (3, vectors.shape[1]))
     for turn in signs:
         vectors = _hadamard(vectors * turn)
-    along = np.stack([vectors, -vectors], axis=2).reshape(len(vectors), -1)
-    return np.argsort(-along, axis=1, kind="stable")[:, :count]
+    return np.concatenate([vectors[:, :width], -vectors[:, :width]], axis=1)
+
+
+def own_cells(vectors: np.ndarray, table: int, widths: list[int]) -> np.ndarray:
+    """The cell in which each vector is stored, as a column."""
+    cells = np.zeros(len(vectors), np.int64)
+    for part, width in enumerate(widths):
+        cells = cells * 2 * width + heights(vectors, table, part, width).argmax(axis=1)
+    return cells[:, None]
+
+
+def likely_cells(vectors: np.ndarray, table: int, widths: list[int], probes: int) -> np.ndarray:
+    """The ``probes`` cells with the greatest sum of heights along their axes.
+
+    A cell among the best has its first hashes among the best of these, so only so many are kept at each step.
+    """
+    cells, sums = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for part, width in enumerate(widths):
+        along = heights(vectors, table, part, width) * np.sqrt(np.log(2 * width))
+        sums = (sums[:, :, None] + along[:, None, :]).reshape(len(vectors), -1)
+        cells = (cells[:, :, None] * 2 * width + np.arange(2 * width)).reshape(len(vectors), -1)
+        if sums.shape[1] > probes:
+            best = np.argpartition(-sums, probes - 1, axis=1)[:, :probes]
+            cells, sums = np.take_along_axis(cells, best, axis=1), np.take_along_axis(sums, best, axis=1)
+    return cells
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -84,7 +120,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
-    ).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    ).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     return clean.withColumn("width", F.size("embedding"))
 
 
@@ -108,7 +144,7 @@ def length_bands(steps: list[Band]) -> list[Band]:
     return bands
 
 
-def _compared(asking: DataFrame, stored: DataFrame, dims: int, cells: int, k: int, block_rows: int) -> DataFrame:
+def _compared(asking: DataFrame, stored: DataFrame, dims: int, k: int, block_rows: int) -> DataFrame:
     """The k best of each block for each query, among the vectors in the cells it looks into.
 
     Both sides have vec_id, embedding, cells and block.
@@ -123,23 +159,31 @@ def _compared(asking: DataFrame, stored: DataFrame, dims: int, cells: int, k: in
 
     def rank(queries: pa.Table, stock: pa.Table) -> pa.Table:
         found: list[tuple] = []
-        ids, vectors = stock["vec_id"].to_numpy(), _matrix(stock["embedding"], dims) if len(stock) else None
-        cell = stock["cells"].combine_chunks().flatten().to_numpy() if len(stock) else None
-        for at in range(0, len(queries) if len(stock) else 0, 256):
-            some = queries.slice(at, 256)
-            asked = _matrix(some["embedding"], dims)
-            open_cells = np.zeros((len(some), cells), bool)
-            for row, own in enumerate(some["cells"].to_pylist()):
-                open_cells[row, own] = True
-            products = np.where(open_cells[:, cell], asked @ vectors.T, -np.inf)
-            for query_id, query, rough in zip(some["vec_id"].to_pylist(), asked, products, strict=True):
-                found += _best(ids, vectors, query_id, query, rough, k)
+        if len(queries) and len(stock):
+            stocked = stock["cells"].combine_chunks().flatten().to_numpy()
+            order = np.argsort(stocked, kind="stable")
+            stocked, ids, vectors = stocked[order], stock["vec_id"].to_numpy()[order], _matrix(stock["embedding"], dims)[order]
+            asked, looked = _matrix(queries["embedding"], dims), queries["cells"].combine_chunks()
+            starts, ends = (np.searchsorted(stocked, looked.flatten().to_numpy(), side) for side in ("left", "right"))
+            offsets = looked.offsets.to_numpy() - looked.offsets[0].as_py()
+            for row, query_id in enumerate(queries["vec_id"].to_pylist()):
+                own = slice(offsets[row], offsets[row + 1])
+                near = _ranges(starts[own], ends[own])
+                if len(near):
+                    some = vectors[near]
+                    found += _best(ids[near], some, query_id, asked[row], some @ asked[row], k)
         columns = zip(*found, strict=True) if found else ((), (), ())
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
 
     return asking.select(*keys, *fields).groupBy(*keys).cogroup(stored.select(*keys, *fields).groupBy(*keys)).applyInArrow(rank, RESULT)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start to before its end."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -153,11 +197,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, pro
     """The ``k`` nearest found for each query among all other vectors.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on its rows.
-    ``probes`` is the share of cells that a query looks into per table.  Returns
+    ``probes`` scales how many cells a query looks into.  Tables of up to ``WHOLE_ROWS`` vectors are searched exactly.  Returns
     query_id, rank (from 1), vec_id and score, the inner product in double
     precision.  Vectors that are NULL, zero, of another length than most, or hold
-    NULL or a non-finite number take no part.  A query gets fewer rows only if there
-    are fewer candidates.  An empty table gives an empty result.
+    NULL or a non-finite number take no part.  Rows that repeat a vec_id count as one
+    vector, whichever is nearer.  A query gets fewer rows only if there are fewer
+    candidates.  An empty table gives an empty result.
     """
     clean = usable_vectors(vectors)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda acc, x: acc + x * x))
@@ -174,10 +219,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, pro
     bands = length_bands([Band(step.least, step.most, step.n) for step in steps if step.width == dims])
     level = any(band.least < band.most * (1 - 1e-6) for band in bands)
     width = 1 << (dims + level - 1).bit_length()
-    cells = 2 * width
-    looked = max(1, round(probes * cells))
-    # Cells per table are dealt over so many blocks; a band without blocks is compared in full.
-    blocks = [0 if band.count <= WHOLE * block_rows else max(1, min(cells, band.count // block_rows)) for band in bands]
+    # A table's cells are dealt over so many blocks; a band without blocks is compared in full.
+    blocks = [0 if band.count <= WHOLE_ROWS else -(-band.count // block_rows) for band in bands]
+    widths = [cell_widths(band.count, width) for band in bands]
+    looked = [min(MOST_PROBES, max(1, round(probes * np.prod([2.0 * w for w in each]) ** GROWTH))) for each in widths]
     firsts = np.cumsum([0] + [max(1, tables * count) for count in blocks]).tolist()
     floors = np.array([band.least for band in bands[:-1]]) * (1 - 1e-9)  # lengths below a floor belong to a later band
     rows = clean.where(F.col("width") == dims).withColumn("asks", F.coalesce(is_query, F.lit(False)))
@@ -193,11 +238,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, pro
     def placed(part: pa.RecordBatch, axes: np.ndarray, block: int, count: int) -> Iterator[pa.RecordBatch]:
         """The rows with their cells, once for each of the ``count`` blocks from ``block`` on that hold any of these."""
         for n in range(count):
-            own = [row[row % count == n].tolist() for row in axes]
+            own = [row[row % count == n].tolist() for row in axes] if count > 1 else axes.tolist()
             take = pa.array([i for i, row in enumerate(own) if row], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [part.column("vec_id").take(take), part.column("embedding").take(take),
-                 pa.array([row for row in own if row], pa.list_(pa.int32())), pa.array([block + n] * len(take), pa.int32())],
+                 pa.array([row for row in own if row], pa.list_(pa.int64())), pa.array([block + n] * len(take), pa.int32())],
                 ["vec_id", "embedding", "cells", "block"])
 
     def hashed(query: bool):
@@ -207,7 +252,6 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, pro
                     part = batch.slice(at, 2048)
                     matrix = _matrix(part.column("embedding"), dims)
                     band_of = (np.linalg.norm(matrix, axis=1)[:, None] < floors).sum(axis=1)
-                    axes = [nearest_axes(turned(matrix, None), table, looked) for table in range(tables)] if query and any(blocks) else []
                     for n, band in enumerate(bands):
                         own = np.arange(len(matrix)) if query else np.flatnonzero(band_of == n)
                         if not len(own):
@@ -216,15 +260,17 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, pro
                         if not blocks[n]:
                             yield from placed(some, np.zeros((len(own), 1), int), firsts[n], 1)
                             continue
-                        wide = None if query else turned(matrix[own], band.most)
+                        wide = turned(matrix[own], None if query else band.most)
                         for table in range(tables):
-                            yield from placed(some, axes[table] if query else nearest_axes(wide, table, 1), firsts[n] + table * blocks[n], blocks[n])
+                            cells = likely_cells(wide, table, widths[n], looked[n]) if query else own_cells(wide, table, widths[n])
+                            yield from placed(some, cells, firsts[n] + table * blocks[n], blocks[n])
         return run
 
-    schema = "vec_id long, embedding array<double>, cells array<int>, block int"
+    kind = dict(clean.dtypes)["embedding"]
+    schema = f"vec_id long, embedding {kind}, cells array<long>, block int"
     stored = rows.select("vec_id", "embedding").mapInArrow(hashed(False), schema)
     asking = rows.where("asks").select("vec_id", "embedding").mapInArrow(hashed(True), schema)
-    found = _ranked(_compared(asking, stored, dims, cells, k, block_rows), k)
+    found = _ranked(_compared(asking, stored, dims, k, block_rows), k)
     if not any(blocks) and len(bands) == 1:
         return found
     found = materialized(vectors.sparkSession, found, "neighbours")
@@ -232,6 +278,6 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, pro
     short = materialized(vectors.sparkSession, rows.where("asks").select("vec_id", "embedding").join(full, "vec_id", "left_anti"), "short-queries")
     if short.isEmpty():
         return found
-    whole = lambda side: side.select("vec_id", "embedding", F.array(F.lit(0)).alias("cells"), F.lit(0).alias("block"))
-    completed = _ranked(_compared(whole(short), whole(rows), dims, cells, k, block_rows), k)
+    whole = lambda side: side.select("vec_id", "embedding", F.array(F.lit(0).cast("long")).alias("cells"), F.lit(0).alias("block"))
+    completed = _ranked(_compared(whole(short), whole(rows), dims, k, block_rows), k)
     return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(completed)
