@@ -46,9 +46,26 @@ def materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(spark, name)
     df.write.parquet(path)
+    for tables in _spent[-1:]:
+        tables.append(path)
     return spark.read.parquet(path)
 
 
+#: Tables written inside each open :func:`temporary_tables` block.
+_spent: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """A block whose :func:`materialized` tables are removed when it ends: no later result may read them."""
+    _spent.append([])
+    try:
+        yield
+    finally:
+        for path in _spent.pop():
+            _remove(spark, path)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this module wrote."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
