@@ -119,7 +119,7 @@ def test_mix_meets_targets_within_repeats(spark):
 def test_tokens_come_back_from_packed_sequences(spark):
     from tokenizers import Tokenizer
 
-    texts = [None, "", "Hello  world\n\n it's 42!", "é ü 　 x y", "<|endoftext|>", "many words " * 3_000] + [f"w{n} " * (n + 1) for n in range(80)]
+    texts = [None, "", "Hello  world\n\n it's 42!", "é ü 　 x y", "<|endoftext|>", "a <|endoftext|>b<|endoftext", "many words " * 3_000] + [f"w{n} " * (n + 1) for n in range(80)]
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.tokenize(documents(spark, texts), packing.read_ranks(folder), 256).cache()
     packed = packing.pack(pieces.drop("ids"), 256, group_pieces=60)
@@ -128,7 +128,6 @@ def test_tokens_come_back_from_packed_sequences(spark):
     total = sum(map(len, lines.values()))
     assert len(lines) <= total / 256 + 6
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found = packed.orderBy("doc_id", "piece").collect()
     for n, text in enumerate(texts):
         own = [lines[r.sequence_id][r.offset : r.offset + r.length] for r in found if r.doc_id == n]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.plans.workspace import materialized
+from tripflow.plans.workspace import Rounds
 
 
 def _pull(links: DataFrame, lower: bool) -> DataFrame:
@@ -33,9 +33,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    links = materialized(spark, links, "components")
+    rounds = Rounds(spark, "components")
+    links = rounds.write(links)
     before, now = None, _state(links)
     while now != before:
-        links = materialized(spark, _pull(_pull(links, lower=False), lower=True), "components")
+        links = rounds.write(_pull(_pull(links, lower=False), lower=True))
         before, now = now, _state(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
-from tripflow.plans.workspace import materialized
+from tripflow.plans.workspace import materialized, temporary_tables
 
 BLOCK_ROWS = 1_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -243,20 +243,9 @@ def _dealt(stars: DataFrame, block_rows: int) -> DataFrame:
     return stars.join(sizes, "hub").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
 
 
-def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Groups of documents connected by links of at least ``percent`` / 100 similarity.
-
-    Returns doc_id, n_shingles and component_id, the smallest doc_id reachable over
-    links.  Documents without words (NULL, empty, only white space) are linked with
-    nothing.  Rows that repeat a doc_id must repeat its text; each is returned.  An
-    empty table gives an empty result.
-    """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = materialized(spark, _signatures(docs, n, percent), "shingle-keys")
-    same = ["n_shingles", "sum_a", "sum_b"]
-    classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-
+def _connected(docs: DataFrame, signed: DataFrame, classes: DataFrame, n: int, percent: int, block_rows: int) -> DataFrame:
+    """(node, component) of the first members of all classes that have links."""
+    spark, same = docs.sparkSession, ["n_shingles", "sum_a", "sum_b"]
     # Equal sets share all cells, so each class can be stood for by its first member.
     # These sides grow with the documents, so they are never broadcast.
     first_ids = signed.select("doc_id", *same).join(classes.hint("merge"), same).groupBy("doc_id").agg(F.min("first_id").alias("first_id"))
@@ -278,11 +267,29 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_rows: i
         dealt.select("hub", "part", F.col("hub").alias("doc_id"), every).distinct()
     )
     links = materialized(spark, _search(blocks, sets, percent), "links")
-    found = materialized(spark, components(links), "groups")
+    found = components(links)
     open_blocks = materialized(spark, _open_blocks(dealt.where("parts > 1"), found, block_rows), "open-blocks")
     if not open_blocks.isEmpty():
         found = components(links.union(_search(open_blocks, sets, percent)))
+    return found
+
+
+def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Groups of documents connected by links of at least ``percent`` / 100 similarity.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id reachable over
+    links.  Documents without words (NULL, empty, only white space) are linked with
+    nothing.  Rows that repeat a doc_id must repeat its text; each is returned.  An
+    empty table gives an empty result.
+    """
+    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = materialized(spark, _signatures(docs, n, percent), "shingle-keys")
+    same = ["n_shingles", "sum_a", "sum_b"]
+    classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
 
+    with temporary_tables(spark):
+        found = _connected(docs, signed, classes, n, percent, block_rows)
     first = classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
     return signed.drop("keys").join(first, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")

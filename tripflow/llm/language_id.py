@@ -21,10 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ORDER = 3
 #: Documents to learn from: about this many, spread evenly by a hash of their ids.
 TRAINING_DOCUMENTS = 10_000
+MOST_LANGUAGES = 500
 PIECE = 1 << 20
 UNKNOWN = "und"
 
@@ -109,11 +111,15 @@ class LanguageModel:
 def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Context trees of every language in ``docs`` (doc_id, text, lang).
 
-    Learns from about ``documents`` rows with a text and a lang, whole texts each.
+    Learns from about ``documents`` rows with a text and a lang, whole texts each.  They
+    are shared out evenly over the languages, so rare ones are learned too.
     """
     labelled = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    share = documents / max(1, labelled.select("lang").count())
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) < share * (1 << 30))
+    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count")).limit(MOST_LANGUAGES).collect()}
+    if not counts:
+        return LanguageModel((), ())
+    shares = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, documents / len(counts) / n))))
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,18 +141,17 @@ def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel
     return LanguageModel(languages, tuple(tables))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of every whole text: doc_id, lang_pred and score.
+def label_rows(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """``docs`` with the language of each whole text and its share of probability, 0 to 1, in two new columns.
 
-    ``score`` is the language's share of probability, 0 to 1.  Texts that are NULL
-    or hold no letter, and all texts if the model knows no language, are
-    ``UNKNOWN`` with score 0.
+    Texts that are NULL or hold no letter, and all texts if the model knows no
+    language, are ``UNKNOWN`` with score 0.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, sure = [], []
-            for text, lettered in zip(batch.column("text"), batch.column("lettered").to_pylist(), strict=True):
+            for text, lettered in zip(batch.column("text"), batch.column(batch.num_columns - 1).to_pylist(), strict=True):
                 if not lettered or not model.languages:
                     found.append(UNKNOWN)
                     sure.append(0.0)
@@ -155,9 +160,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best = int(bits.argmin())
                 found.append(model.languages[best])
                 sure.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string()), pa.array(sure, pa.float64())], ["doc_id", "lang_pred", "score"])
+            columns = [*batch.columns[:-1], pa.array(found, pa.string()), pa.array(sure, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], language, score])
+
+    added = T.StructType().add(language, "string").add(score, "double")
+    return docs.select("*", has_letter(F.col("text")).alias(f"{language}_lettered")).mapInArrow(label, T.StructType(docs.schema.fields + added.fields))
+
 
-    lettered: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lettered).mapInArrow(
-        score, "doc_id long, lang_pred string, score double"
-    )
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Language of every whole text: doc_id, lang_pred and score, as in :func:`label_rows`."""
+    return label_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model).drop("text")

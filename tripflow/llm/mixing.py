@@ -113,7 +113,10 @@ def _close_gaps(queue: DataFrame) -> DataFrame:
     )
 
 
-def in_mix_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """Rows of ``docs`` as often as the mix takes them, sorted by range of virtual finish time."""
-    taken = mixed.where("taken").select("doc_id", "finish", "copy")
-    return docs.join(taken, "doc_id").orderBy("finish", "doc_id").select(*docs.columns)
+def in_mix_order(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` as often as the mix takes them, sorted by range of virtual finish time.
+
+    ``key`` names the column of ``docs`` that the mix knows as doc_id.
+    """
+    taken = mixed.where("taken").select("doc_id", "finish").alias("mix")
+    return docs.alias("docs").join(taken, F.col(f"docs.{key}") == F.col("mix.doc_id")).orderBy("mix.finish", "mix.doc_id").select("docs.*")

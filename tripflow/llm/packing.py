@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_OF_TEXT = 0
+#: The vocabulary's special token, numbered after the ranks; it counts as one token where a text holds it.
+SPECIAL = "<|endoftext|>"
 GROUP_PIECES = 50_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 #: How the vocabulary's tokenizer splits a text before merging bytes.
@@ -34,7 +36,7 @@ def _encoding(ranks: bytes):
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={SPECIAL: len(table)})
 
 
 def read_ranks(folder: str, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -57,7 +59,7 @@ def tokenize(docs: DataFrame, ranks: bytes, capacity: int = 2048) -> DataFrame:
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 starts = [0, *range(first, len(ids), capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
