@@ -220,7 +220,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, pro
     level = any(band.least < band.most * (1 - 1e-6) for band in bands)
     width = 1 << (dims + level - 1).bit_length()
     # A table's cells are dealt over so many blocks; a band without blocks is compared in full.
-    blocks = [0 if band.count <= WHOLE_ROWS else -(-band.count // block_rows) for band in bands]
+    blocks = [0 if band.count <= WHOLE_ROWS else max(1, band.count // block_rows) for band in bands]
     widths = [cell_widths(band.count, width) for band in bands]
     looked = [min(MOST_PROBES, max(1, round(probes * np.prod([2.0 * w for w in each]) ** GROWTH))) for each in widths]
     firsts = np.cumsum([0] + [max(1, tables * count) for count in blocks]).tolist()
