@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import duckdb
@@ -27,6 +28,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             sample = s.dropna()
             if len(sample) and isinstance(sample.iloc[0], (list, tuple, np.ndarray)):
                 out[c] = s.map(lambda v: None if v is None else tuple(float(x) for x in v))
+            elif len(sample) and type(sample.iloc[0]) is dt.date:  # DuckDB gives dates as timestamps
+                out[c] = pd.to_datetime(s).astype("datetime64[ns]")
         elif pd.api.types.is_bool_dtype(s) or str(s.dtype) == "boolean":
             out[c] = s.astype(object)
         elif pd.api.types.is_integer_dtype(s) or str(s.dtype).startswith(("Int", "UInt")):

@@ -59,23 +59,47 @@ def hourly_routes(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
     map-side before the single shuffle and a hot zone costs no more than a
     cold one.
     """
+    aggs = [F.count("_dropoff").alias("qty")]
+    aggs += [F.avg(f"_m_{out}").alias(out) for out in averages(spec)]
+    return _keyed(trips, spec).groupBy(*ROLLUP_KEYS).agg(*aggs)
+
+
+def averages(spec: DatasetSpec = YELLOW) -> list[str]:
+    """The averages in a dataset's rollup, in output order."""
+    return [out for out, _ in spec.averages] + (["avg_tip_perc"] if spec.tip else [])
+
+
+def _keyed(trips: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Every trip's rollup keys, drop-off and the values that its averages take."""
     pickup = pickup_time(trips, spec)
     parts = calendar_parts(pickup)
     measures = [F.col(src).alias(f"_m_{out}") for out, src in spec.averages]
     if spec.tip:
         measures.append(tip_ratio(F.col(spec.tip), F.col(spec.fare)).alias("_m_avg_tip_perc"))
-    keyed = trips.select(
+    return trips.select(
         *[parts[k].alias(k) for k in CALENDAR_KEYS],
         F.col(spec.pickup_zone).try_cast("int").alias("PULocationID"),
         F.col(spec.dropoff_zone).try_cast("int").alias("DOLocationID"),
         dropoff_time(trips, spec).alias("_dropoff"),
         *measures,
     )
-    aggs = [F.count("_dropoff").alias("qty")]
-    aggs += [F.avg(f"_m_{out}").alias(out) for out, _ in spec.averages]
-    if spec.tip:
-        aggs.append(F.avg("_m_avg_tip_perc").alias("avg_tip_perc"))
-    return keyed.groupBy(*ROLLUP_KEYS).agg(*aggs)
+
+
+def rollup_sums(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
+    """What :func:`hourly_routes` divides: ``rows``, ``qty``, and the sum and number of values of each average.
+
+    Unlike averages, these of several files add up (:func:`from_sums`).
+    """
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count("_dropoff").alias("qty")]
+    for out in averages(spec):
+        aggs += [F.sum(f"_m_{out}").alias(f"sum_{out}"), F.count(f"_m_{out}").alias(f"n_{out}")]
+    return _keyed(trips, spec).groupBy(*ROLLUP_KEYS).agg(*aggs)
+
+
+def from_sums(sums: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
+    """The rollup of all trips behind several files' :func:`rollup_sums`."""
+    means = [F.try_divide(F.sum(f"sum_{out}"), F.sum(f"n_{out}")).alias(out) for out in averages(spec)]
+    return sums.groupBy(*ROLLUP_KEYS).agg(F.sum("qty").alias("qty"), *means)
 
 
 def published_rollup(trips: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:

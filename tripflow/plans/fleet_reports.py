@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import trip_metrics
+from tripflow.operators import overlaps, trip_metrics
 from tripflow.sources.datasets import spec
 from tripflow.sources.tables import table
 
@@ -252,3 +252,46 @@ SELECT src_year, src_month,
                 THEN TRY_CAST(tip_text AS DOUBLE) END) AS tips
 FROM t GROUP BY ALL
 """
+
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's peak of trips under way at once per dataset: the vehicles that its busiest moment needs."""
+    return overlaps.peak_under_way(_trips(spark, tables_dir, _TIMES))
+
+
+TRIPS_UNDER_WAY_SQL = (
+    "WITH trips AS ("
+    + "\nUNION ALL".join(
+        f"\nSELECT '{n}' AS dataset, {p} AS p, {d} AS d FROM {t} WHERE {_non_stray(p)} AND {d} > {p}"
+        for n, (t, p, d) in _TIMES.items()
+    )
+    + """),
+days AS (SELECT DISTINCT dataset, CAST(p AS DATE) AS date FROM trips),
+changes AS (SELECT dataset, p AS t, 1 AS change FROM trips UNION ALL SELECT dataset, d, -1 FROM trips
+            UNION ALL SELECT dataset, CAST(date AS TIMESTAMP), 0 FROM days),
+instants AS (SELECT dataset, t, sum(change) AS change FROM changes GROUP BY ALL),
+levels AS (SELECT dataset, t, CAST(sum(change) OVER (PARTITION BY dataset ORDER BY t) AS BIGINT) AS under_way FROM instants),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dataset, CAST(t AS DATE) ORDER BY under_way DESC, t) AS nth FROM levels)
+SELECT dataset, date, under_way AS peak_trips, t AS peak_at
+FROM days JOIN ranked USING (dataset) WHERE CAST(t AS DATE) = date AND nth = 1"""
+)
+
+
+def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of yellow trips per route and month that could have shared a cab, to judge where ride sharing would pay."""
+    return overlaps.shareable_pairs(table(spark, tables_dir, "yellow_trips"))
+
+
+SHAREABLE_TRIPS_SQL = f"""
+WITH trips AS (
+  SELECT CAST(year(p) AS INT) AS year, CAST(month(p) AS INT) AS month, PULocationID, DOLocationID, p
+  FROM (SELECT DISTINCT *, tpep_pickup_datetime AS p FROM yellow_trips
+        WHERE {_non_stray('tpep_pickup_datetime')} AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL)),
+gaps AS (SELECT *, coalesce(p - lag(p) OVER w > INTERVAL 5 MINUTE, false) AS apart FROM trips
+         WINDOW w AS (PARTITION BY year, month, PULocationID, DOLocationID ORDER BY p)),
+chains AS (SELECT *, sum(CAST(apart AS INT)) OVER (
+             PARTITION BY year, month, PULocationID, DOLocationID ORDER BY p ROWS UNBOUNDED PRECEDING) AS chain FROM gaps),
+sizes AS (SELECT year, month, PULocationID, DOLocationID, chain, count(*) AS n FROM chains GROUP BY ALL)
+SELECT year, month, PULocationID, DOLocationID, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_pairs
+FROM sizes GROUP BY ALL
+"""

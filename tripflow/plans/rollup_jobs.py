@@ -184,7 +184,7 @@ def conform_yellow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB rendering of the published rollup over a view ``trips`` of declared
 # yellow columns: non-stray rows grouped by pickup hour and route.
-_ROLLUP_OVER_TRIPS = """
+ROLLUP_OVER_TRIPS = """
 SELECT CAST(year(p) AS INT) AS year, CAST(month(p) AS INT) AS month,
        CAST(day(p) AS INT) AS day, CAST(hour(p) AS INT) AS hour,
        CAST(dayofweek(p) + 1 AS INT) AS dow,
@@ -201,7 +201,7 @@ GROUP BY ALL
 """
 
 # The published rollup of yellow_trips, as a query in its own right.
-PUBLISHED_ROLLUP_SQL = f"WITH trips AS (SELECT * FROM yellow_trips) {_ROLLUP_OVER_TRIPS}"
+PUBLISHED_ROLLUP_SQL = f"WITH trips AS (SELECT * FROM yellow_trips) {ROLLUP_OVER_TRIPS}"
 
 MONTHLY_ROLLUP_JOB_SQL = PUBLISHED_ROLLUP_SQL
 SCAN_HISTORY_SQL = PUBLISHED_ROLLUP_SQL
@@ -258,7 +258,7 @@ UNION ALL
 SELECT {_DECLARED} FROM ({CONFORM_TEXT_YELLOW_SQL}) x
 """
 
-BACKFILL_ROLLUP_SQL = f"WITH trips AS ({CONFORM_YELLOW_HISTORY_SQL}) {_ROLLUP_OVER_TRIPS}"
+BACKFILL_ROLLUP_SQL = f"WITH trips AS ({CONFORM_YELLOW_HISTORY_SQL}) {ROLLUP_OVER_TRIPS}"
 
 
 def parse_pickup_time(spark: SparkSession, tables_dir: str) -> DataFrame:
